@@ -28,18 +28,53 @@ def reference_sql(name: str) -> str:
     return f"{ctes}\n{body}"
 
 
-def reference_sql_by_query() -> dict[str, str]:
-    """Query name to DuckDB SQL, for every query with a reference statement."""
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        query = QUERY_FOR_FILE.get(path.stem)
-        if query:
-            out[query] = reference_sql(path.stem)
-    return out
-
-
 # Which query each statement checks (file names say what they compute).
 QUERY_FOR_FILE = {
     "latest_bars": "latest_bar_per_day",
     "refined_rows": "refine_bars",
+    "mean_close_by_ticker_month": "monthly_summary",
+    "moving_average_of_close": "moving_average_5d",
+    "summary_by_ticker": "ticker_summary",
+    "summary_by_ticker_named": "ticker_summary_named",
+    "monthly_values_by_ticker": "monthly_comparison",
+    "daily_export_columns": "daily_view",
+    "daily_export_with_names": "attach_company_names",
+    "newest_sessions_of_index_fund": "latest_for_ticker",
+    "rows_of_index_fund": "filter_ticker",
+    "newest_rows_all_tickers": "latest_rows",
+    "first_and_last_date": "date_coverage",
+    "ticker_axis": "distinct_tickers",
+    "date_axis": "distinct_trading_dates",
+    "month_axis": "distinct_months",
+    "performance_by_ticker": "period_performance",
+    "performance_by_ticker_named": "period_performance_named",
+    "display_measures": "report_measures",
+    "index_fund_kpis": "ticker_kpis",
+    "mean_change_by_ticker": "mean_variation",
+    "volume_millions_by_ticker": "volume_totals",
+    "rows_per_partition": "partition_row_counts",
+    "close_grid": "price_series",
+    "monthly_mean_grid": "monthly_close_series",
+    "recent_range_grid": "recent_range_series",
+    "index_fund_close_series": "price_series_one_ticker",
+    "watchlist_history": "watchlist_coverage",
+    "rejected_landed_rows": "quarantine_invalid_bars",
+    "landing_quality_by_ticker": "quality_counts_by_ticker",
+    "repeated_ticker_days": "duplicate_bar_report",
+    "listed_quotes_in_window": "lookback_scan",
+    "listed_symbols_without_quotes": "symbols_without_data",
+    "landed_and_revised_rows": "combine_batches",
+    "stamped_listed_quotes": "ingest_quotes",
+}
+# Queries whose output equals another statement's: the refined table read back.
+SAME_AS = {
+    "register_refined_table": "refined_rows",
+    "export_daily_csv": "daily_export_columns",
 }
+
+
+def reference_sql_by_query() -> dict[str, str]:
+    """Query name to DuckDB SQL, for every query with a reference statement."""
+    out = {query: reference_sql(name) for name, query in QUERY_FOR_FILE.items()}
+    out.update({query: reference_sql(name) for query, name in SAME_AS.items()})
+    return out

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import indicators
 from barsmith.plans.defaults import DATABASE, REFINED_TABLE
-from barsmith.session import apply_job_settings, run_dir, write_parallelism
+from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import refined as refined_io
 from barsmith.sources import tables
 
@@ -51,8 +51,7 @@ def refine_bars(spark: SparkSession, root: str) -> DataFrame:
     Returns the registered table read back by its qualified name.
     """
     apply_job_settings(spark)
-    refined = refined_bars(spark, root, partitions=write_parallelism(spark))
-    qualified = publish_refined(spark, refined, "refine_bars")
+    qualified = publish_refined(spark, refined_bars(spark, root), "refine_bars")
     return refined_io.read_table(spark, qualified)
 
 
@@ -61,7 +60,7 @@ def register_refined_table(spark: SparkSession, root: str) -> DataFrame:
     apply_job_settings(spark)
     out = run_dir(spark, "register_refined_table")
     path = f"{out}/refined"
-    refined_io.write_refined(refined_bars(spark, root, write_parallelism(spark)), path)
+    refined_io.write_refined(refined_bars(spark, root), path)
     for _ in range(2):
         qualified = refined_io.register_table(spark, DATABASE, REFINED_TABLE, path,
                                               database_location=f"{out}/catalog")
@@ -74,7 +73,7 @@ def refine_raw_as_is(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "refine_raw_as_is")
     path = f"{out}/refined"
     valid = bar_ops.valid_bars(tables.landed_bars(spark, root))
-    rows = indicators.refine_all_versions(valid).repartition(write_parallelism(spark), "ticker")
+    rows = indicators.refine_all_versions(valid)
     refined_io.write_refined(rows, path)
     return refined_io.read_refined(spark, path)
 
@@ -89,8 +88,7 @@ def quarantine_invalid_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def query_refined_sql(spark: SparkSession, root: str) -> DataFrame:
     """Register the refined table, then run the per-ticker summary SQL by bare name."""
-    refined = refined_bars(spark, root, partitions=write_parallelism(spark))
-    qualified = publish_refined(spark, refined, "query_refined_sql")
+    qualified = publish_refined(spark, refined_bars(spark, root), "query_refined_sql")
     refined_io.refresh_table(spark, qualified)
     return refined_io.query_refined(spark, TICKER_SUMMARY_BY_NAME, database=DATABASE)
 

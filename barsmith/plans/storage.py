@@ -8,7 +8,7 @@ from barsmith.operators import bars as bar_ops
 from barsmith.operators import indicators, reports, revisions
 from barsmith.plans.defaults import DATABASE, REFINED_TABLE
 from barsmith.plans.refinement import latest_bars, refined_bars
-from barsmith.session import apply_job_settings, run_dir, write_parallelism
+from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import csv_export, refined as refined_io, tables
 
 
@@ -29,7 +29,7 @@ def restate_bars(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "restate_bars")
     path = f"{out}/refined"
     keys = refined_io.TICKER_PARTITION_KEYS
-    refined_io.write_refined(refined_bars(spark, root, write_parallelism(spark)), path, keys)
+    refined_io.write_refined(refined_bars(spark, root), path, keys)
     qualified = refined_io.register_table(spark, DATABASE, REFINED_TABLE, path, keys,
                                           database_location=f"{out}/catalog")
     landed, revised = tables.landed_bars(spark, root), tables.revised_bars(spark, root)

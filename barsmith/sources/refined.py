@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.schemas import REFINED_BARS
+from barsmith.session import write_parallelism
 
 # Default layout of the refined folder: one folder per trading day, then ticker.
 REFINED_PARTITION_KEYS = ("data_particao", "ticker")
@@ -16,15 +17,20 @@ REFINED_PARTITION_KEYS = ("data_particao", "ticker")
 TICKER_PARTITION_KEYS = ("ticker",)
 
 
-def write_refined(df: DataFrame, path: str,
-                  keys: tuple[str, ...] = REFINED_PARTITION_KEYS) -> None:
-    """Replace the whole refined dataset at ``path``.
+def _clustered(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-cluster rows by the partition keys into a fixed number of writer tasks.
 
-    The refined rows arrive clustered by ticker from the indicator windows, so
-    every (day, ticker) folder is written by one task as one file; no extra
-    shuffle is added before the write.
+    Each partition folder is then written by exactly one task as one file, and
+    folders spread evenly over tasks: the indicator windows cluster by ticker
+    only, which would leave one task writing every folder of its tickers.
     """
-    (df.write.mode("overwrite")
+    return df.repartition(write_parallelism(df.sparkSession), *keys)
+
+
+def write_refined(df: DataFrame, path: str,
+                  keys: tuple[str, ...] = REFINED_PARTITION_KEYS) -> None:
+    """Replace the whole refined dataset at ``path``, one file per partition folder."""
+    (_clustered(df, keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(*keys)
        .parquet(path))
@@ -33,7 +39,7 @@ def write_refined(df: DataFrame, path: str,
 def replace_partitions(df: DataFrame, path: str,
                        keys: tuple[str, ...] = TICKER_PARTITION_KEYS) -> None:
     """Replace only the partitions present in ``df``, keeping every other one."""
-    (df.write.mode("overwrite")
+    (_clustered(df, keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys)
        .parquet(path))

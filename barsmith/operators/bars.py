@@ -41,6 +41,24 @@ def quarantine_invalid_bars(bars: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*bars.columns, "reason")
 
 
+def keyed_bars(bars: DataFrame) -> DataFrame:
+    """Rows with a ticker and a trading day, the day in ``data_pregao``."""
+    return with_trading_day(bars).where(
+        F.col("ticker").isNotNull() & F.col("data_pregao").isNotNull())
+
+
+def pick_latest(keyed: DataFrame, priority: Column | None = None,
+                keep_priority: bool = False) -> DataFrame:
+    """Reduce keyed bars to the best-ranked version per (ticker, trading day)."""
+    rank = [F.col(c) for c in VERSION_ORDER]
+    if priority is not None:
+        rank = [priority.alias("_priority")] + rank
+    best = keyed.groupBy("ticker", "data_pregao").agg(F.max(F.struct(*rank)).alias("_best"))
+    extra = ["_priority"] if priority is not None and keep_priority else []
+    return best.select("ticker", "data_pregao",
+                       *[F.col(f"_best.{c}").alias(c) for c in LATEST_BAR_COLUMNS[2:] + extra])
+
+
 def latest_bar_per_day(bars: DataFrame, priority: Column | None = None) -> DataFrame:
     """One row per (ticker, trading day): the latest extracted version.
 
@@ -50,11 +68,4 @@ def latest_bar_per_day(bars: DataFrame, priority: Column | None = None) -> DataF
     ticker are ignored. With ``priority`` (an integer column), rows of a higher
     priority win over any row of a lower one, whatever their extraction time.
     """
-    keyed = with_trading_day(bars).where(
-        F.col("ticker").isNotNull() & F.col("data_pregao").isNotNull())
-    rank = [F.col(c) for c in VERSION_ORDER]
-    if priority is not None:
-        rank = [priority.alias("_priority")] + rank
-    best = keyed.groupBy("ticker", "data_pregao").agg(F.max(F.struct(*rank)).alias("_best"))
-    return best.select("ticker", "data_pregao",
-                       *[F.col(f"_best.{c}").alias(c) for c in LATEST_BAR_COLUMNS[2:]])
+    return pick_latest(keyed_bars(bars), priority)

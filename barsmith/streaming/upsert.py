@@ -55,9 +55,12 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, priority: in
     The returned rows are checkpointed, so they no longer depend on the
     folders they replaced.
     """
-    incoming = keyed_with_priority(batch, priority)
-    touched = incoming.select("ticker").distinct()
-    current = read_state(spark, path).join(touched, "ticker", "left_semi")
+    incoming = keyed_with_priority(batch, priority).checkpoint(eager=True)
+    # The touched tickers become a literal IN list so only their folders are
+    # listed and read (a semi join would scan every folder); the list is
+    # bounded by the ticker universe, not by the data volume.
+    touched = [r[0] for r in incoming.select("ticker").distinct().collect()]
+    current = read_state(spark, path).where(F.col("ticker").isin(touched))
     merged = pick_latest(current.unionByName(incoming), priority=F.col("_priority"),
                          keep_priority=True).select(*KEYED_STATE.fieldNames())
     merged = merged.checkpoint(eager=True)

@@ -148,8 +148,10 @@ def dashboard_all_views(spark: SparkSession, root: str, ticker: str = reports.AL
 
     Columns: view, ticker, data_pregao, label, metric, value. With ``ALL`` the
     headline view holds per-ticker period cards; with one ticker its KPIs.
+    The filtered refined rows are computed once and checkpointed, so the seven
+    views read them instead of each re-deriving them from the landing.
     """
-    refined = reports.filter_ticker(refined_bars(spark, root), ticker)
+    refined = reports.filter_ticker(refined_bars(spark, root), ticker).checkpoint(eager=True)
     companies = tables.companies(spark, root)
     if ticker == reports.ALL_TICKERS:
         cards = enrich.attach_company_names(reports.period_performance(refined), companies,

@@ -87,3 +87,16 @@ def stream_dedupe_arrivals(spark: SparkSession, root: str) -> DataFrame:
         jobs.dedupe_arrivals(spark, _landing(root, "arrivals"), f"{out}/unique",
                              f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/unique").select("message_id", "received_at", "body")
+
+
+def refresh_trigger_decisions(spark: SparkSession, root: str, hold_seconds: float = 60.0) -> DataFrame:
+    """Start/absorbed decision of every raw arrival under one refinement lock."""
+    from barsmith.streaming.trigger import trigger_decisions
+
+    out = run_dir(spark, "refresh_trigger_decisions")
+    for _ in range(RUNS):
+        trigger_decisions(spark, _landing(root, "arrivals"), f"{out}/decisions",
+                          f"{out}/checkpoint", hold_seconds=hold_seconds)
+    return spark.read.parquet(f"{out}/decisions").select(
+        "lock", "message_id", "received_at", "record_index", "object_key", "decision",
+        "run_started_at")

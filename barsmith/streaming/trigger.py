@@ -1,0 +1,70 @@
+"""Refresh-trigger decisions: which raw arrival starts a refinement run.
+
+A run is started by the first raw arrival that finds the lock free; the lock
+is then held for ``hold_seconds`` (the time to start the run) and every raw
+arrival in that span is absorbed by the starting run. There is one lock per
+refinement job, so the decisions are a stateful stream keyed by the lock:
+``applyInPandasWithState`` keeps two timestamps per lock (held-until and the
+current run's start) and decides each micro-batch's arrivals in receive order.
+Work per micro-batch is proportional to its arrivals; the state never grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from barsmith.operators import arrivals as arrival_ops
+from barsmith.schemas import ARRIVALS
+
+DECISIONS = ("lock string, message_id string, received_at timestamp, record_index int, "
+             "object_key string, decision string, run_started_at timestamp")
+LOCK_STATE = "held_until timestamp, run_started_at timestamp"
+START, ABSORBED = "start", "absorbed"
+
+
+def lock_decider(hold_seconds: float):
+    """The per-lock state function; self-contained so executors need only pandas."""
+    def decide(key, frames, state):
+        import pandas as pd
+
+        held_until, run_start = (state.get if state.exists else (None, None))
+        hold = pd.Timedelta(seconds=hold_seconds)
+        for frame in frames:
+            frame = frame.sort_values(["received_at", "message_id", "record_index"],
+                                      kind="mergesort")
+            decisions, starts = [], []
+            for t in frame["received_at"]:
+                if held_until is None or t >= held_until:
+                    held_until, run_start = t + hold, t
+                    decisions.append(START)
+                else:
+                    decisions.append(ABSORBED)
+                starts.append(run_start)
+            out = frame.assign(lock=key[0], decision=decisions, run_started_at=starts)
+            yield out[["lock", "message_id", "received_at", "record_index", "object_key",
+                       "decision", "run_started_at"]]
+        if held_until is not None:
+            state.update((held_until, run_start))
+    return decide
+
+
+def raw_arrivals_for_lock(notifications: DataFrame, lock: str) -> DataFrame:
+    keys = arrival_ops.arrival_raw_keys(notifications)
+    return (keys.where(F.col("status") == arrival_ops.OK)
+            .select(F.lit(lock).alias("lock"), "message_id", "received_at", "record_index",
+                    "object_key"))
+
+
+def trigger_decisions(spark: SparkSession, notifications: str, sink_path: str, checkpoint: str,
+                      lock: str = "refine_bars", hold_seconds: float = 60.0,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Stream notification files into start/absorbed decisions, appended exactly once."""
+    from barsmith.streaming.jobs import file_stream, run_until_caught_up
+
+    stream = file_stream(spark, notifications, ARRIVALS, max_files_per_trigger)
+    decided = raw_arrivals_for_lock(stream, lock).groupBy("lock").applyInPandasWithState(
+        lock_decider(hold_seconds), DECISIONS, LOCK_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    run_until_caught_up(decided, checkpoint, sink_path=sink_path)

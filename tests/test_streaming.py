@@ -41,3 +41,28 @@ def test_refresh_on_arrival_equals_full_rebuild_across_restarts(spark):
                   for r in rebuilt.collect())
     assert got == want
     assert ("BBB2", dt.date(2024, 1, 2)) not in {(g[0], g[1]) for g in got}
+
+
+def test_trigger_decisions_follow_the_lock_across_bursts(spark):
+    from barsmith.streaming.trigger import trigger_decisions
+
+    out = run_dir(spark, "trigger_test")
+    rec = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/k%d"}}}]}'
+    base = dt.datetime(2024, 1, 2, 22, 0, 0)
+    # Made-up arrival times in seconds; the second burst lands after a restart.
+    bursts = [[0, 10, 59, 60, 61], [130, 150, 500]]
+    seen = []
+    for i, burst in enumerate(bursts):
+        rows = [(f"m{s}", base + dt.timedelta(seconds=s), rec % s) for s in burst]
+        spark.createDataFrame(rows, schemas.ARRIVALS).coalesce(1).write.parquet(
+            f"{out}/landing/batch={i}")
+        trigger_decisions(spark, f"{out}/landing/*", f"{out}/decisions", f"{out}/checkpoint",
+                          hold_seconds=60)
+        seen += burst
+    got = {r.message_id: (r.decision, r.run_started_at)
+           for r in spark.read.parquet(f"{out}/decisions").collect()}
+    at = {s: base + dt.timedelta(seconds=s) for s in seen}
+    assert got == {"m0": ("start", at[0]), "m10": ("absorbed", at[0]), "m59": ("absorbed", at[0]),
+                   "m60": ("start", at[60]), "m61": ("absorbed", at[60]),
+                   "m130": ("start", at[130]), "m150": ("absorbed", at[130]),
+                   "m500": ("start", at[500])}

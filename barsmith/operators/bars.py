@@ -17,6 +17,32 @@ VERSION_ORDER = ("data_extracao", "volume", "close", "high", "low", "open")
 NO_TICKER, BAD_DATE, NO_CLOSE = "no_ticker", "bad_date", "no_close"
 
 
+# Feed column names to refined column names.
+REFINED_NAMES = {"open": "preco_abertura", "close": "preco_fechamento", "high": "preco_maximo",
+                 "low": "preco_minimo", "volume": "volume_negociado", "date": "data_pregao"}
+
+
+def rename_bars(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename feed columns to refined names; a column the frame lacks is skipped."""
+    mapping = mapping or REFINED_NAMES
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def cast_bars(df: DataFrame) -> DataFrame:
+    """Type renamed raw bars leniently: a bad value becomes NULL instead of failing.
+
+    The date goes through text to its trading day; prices become double and
+    volume long, a fractional volume text through a decimal first.
+    """
+    casts = {"data_pregao": trading_day("data_pregao")}
+    for c in ("preco_abertura", "preco_fechamento", "preco_maximo", "preco_minimo"):
+        casts[c] = F.col(c).cast("string").try_cast("double")
+    volume = F.col("volume_negociado").cast("string")
+    casts["volume_negociado"] = F.coalesce(volume.try_cast("long"),
+                                           volume.try_cast("decimal(38,6)").try_cast("long"))
+    return df.withColumns({k: v for k, v in casts.items() if k in df.columns})
+
+
 def with_trading_day(bars: DataFrame, column: str = "data_pregao") -> DataFrame:
     return bars.withColumn(column, trading_day("date"))
 

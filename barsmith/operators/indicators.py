@@ -76,6 +76,29 @@ def refine(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
     return derived.select(*REFINED_COLUMNS)
 
 
+def attach_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Left join of a monthly summary onto daily rows by (ticker, month).
+
+    The join form of the monthly columns ``refine`` computes as windows; it
+    keeps the row count and suits a summary computed or stored apart.
+    """
+    return daily.join(monthly, on=["ticker", "ano_mes"], how="left")
+
+
+def refine_with_join(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+    """``refine`` written as a grouped summary joined back: same rows, one more shuffle."""
+    bars = _renamed(latest.where(~is_missing("close"))).withColumns(calendar_keys())
+    daily = bars.withColumns({
+        "media_movel_5d": F.round(F.avg("preco_fechamento").over(_moving_average_window(rows)),
+                                  SCALE),
+        "variacao_diaria_pct": intraday_change_pct("preco_fechamento", "preco_abertura", SCALE),
+        "amplitude_diaria": daily_range("preco_maximo", "preco_minimo", SCALE),
+    })
+    monthly = daily.groupBy("ticker", "ano_mes").agg(
+        *[v.alias(k) for k, v in monthly_columns().items()])
+    return attach_monthly(daily, monthly).select(*REFINED_COLUMNS)
+
+
 def moving_average(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
     """Close and its moving average over this row and the rows - 1 before it."""
     bars = _renamed(latest.where(~is_missing("close"))).withColumns(calendar_keys())

@@ -7,10 +7,10 @@ shuffle) or one sort; first and last values are taken with ``min_by`` /
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import direction, is_missing
+from barsmith.functions import direction
 from barsmith.schemas import DAILY_VIEW_COLUMNS, MONTHLY_COLUMNS
 
 ALL_TICKERS = "ALL"
@@ -130,6 +130,3 @@ def approx_active_tickers_by_month(refined: DataFrame, rsd: float = 0.01) -> Dat
     return refined.groupBy("ano_mes").agg(
         F.approx_count_distinct("ticker", rsd).cast("double").alias("active_tickers"))
 
-
-def is_up(c: Column) -> Column:
-    return ~is_missing(c) & (c >= 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.bars import latest_bar_per_day
 from barsmith.operators.indicators import refine
-from barsmith.schemas import LATEST_BAR_COLUMNS, REFINED_COLUMNS
+from barsmith.schemas import REFINED_COLUMNS
 
 HISTORY, REVISION = 0, 1
 
@@ -61,6 +61,3 @@ def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
                     F.col("b_media_movel_5d").alias("ma_before"),
                     F.col("a_media_movel_5d").alias("ma_after")))
 
-
-__all__ = ["LATEST_BAR_COLUMNS", "restate_bars", "restated_latest", "revision_impact",
-           "touched_tickers"]

@@ -222,3 +222,21 @@ def test_all_versions_refinement_keeps_every_copy(spark):
     assert {r.volume_total_mes for r in out} == {40}
     ma = sorted(r.media_movel_5d for r in out)
     assert ma == [1.0, 1.5, 2.0, 2.5]
+
+
+def test_window_and_join_forms_of_refinement_agree(spark):
+    from barsmith.sources import tables
+    from tests.support import assert_same_rows, data_dir, spark_rows
+
+    latest = bars.latest_bar_per_day(tables.landed_bars(spark, data_dir("sf0.01")))
+    assert_same_rows(spark_rows(indicators.refine(latest)),
+                     spark_rows(indicators.refine_with_join(latest)))
+
+
+def test_lenient_casts_turn_bad_values_into_nulls(spark):
+    # Made-up raw values of mixed quality.
+    df = spark.createDataFrame([("2024-01-02", "1.5", "12.7", "QQQ1"), ("NaT", "x", "3", "QQQ1")],
+                               "date string, close string, volume string, ticker string")
+    out = bars.cast_bars(bars.rename_bars(df)).orderBy("volume_negociado").collect()
+    assert [(r.data_pregao, r.preco_fechamento, r.volume_negociado) for r in out] == [
+        (None, None, 3), (dt.date(2024, 1, 2), 1.5, 12)]

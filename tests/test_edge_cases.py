@@ -240,3 +240,33 @@ def test_lenient_casts_turn_bad_values_into_nulls(spark):
     out = bars.cast_bars(bars.rename_bars(df)).orderBy("volume_negociado").collect()
     assert [(r.data_pregao, r.preco_fechamento, r.volume_negociado) for r in out] == [
         (None, None, 3), (dt.date(2024, 1, 2), 1.5, 12)]
+
+
+def test_register_twice_and_drop_keeps_the_files(spark):
+    out = run_dir(spark, "catalog")
+    rows = landed(spark, [("2024-01-02", 1.0, 2.0, 1.0, 1.5, 1, "AAA1", "x"),
+                          ("2024-01-03", 1.0, 2.0, 1.0, 1.6, 1, "BBB2", "x")])
+    refined_io.write_refined(indicators.refine(bars.latest_bar_per_day(rows)), f"{out}/refined")
+    for _ in range(2):
+        name = refined_io.register_table(spark, "catalog_test", "bars", f"{out}/refined",
+                                         database_location=f"{out}/db")
+    table = refined_io.read_table(spark, name)
+    assert sorted((r.ticker, r.data_particao) for r in table.collect()) == [
+        ("AAA1", "2024-01-02"), ("BBB2", "2024-01-03")]
+    assert dict(table.dtypes)["data_particao"] == "string"
+    spark.sql(f"DROP TABLE {name}")
+    assert refined_io.read_refined(spark, f"{out}/refined").count() == 2
+
+
+def test_csv_export_quotes_every_field_and_reads_back_by_header(spark):
+    from barsmith.sources import csv_export
+
+    out = run_dir(spark, "csv")
+    rows = landed(spark, [("2024-01-02", 0.0, 2.0, 1.0, 1.5, None, 'A"B', "x")])
+    view = reports.daily_view(indicators.refine(bars.latest_bar_per_day(rows)))
+    csv_export.export_csv(view, f"{out}/export")
+    lines = [r.value for r in spark.read.text(f"{out}/export").collect() if r.value]
+    assert lines[0].startswith('"ticker","data_pregao","preco_fechamento"')
+    assert lines[1].startswith('"A""B","2024-01-02","1.5"')
+    back = csv_export.read_export_csv(spark, f"{out}/export").collect()[0]
+    assert (back.ticker, back.volume_negociado, back.variacao_diaria_pct) == ('A"B', None, None)

@@ -67,3 +67,22 @@ def price_series_wide(refined: DataFrame, max_tickers: int = 10_000) -> DataFram
         raise ValueError(f"more than {max_tickers} tickers; use price_series instead")
     return (refined.groupBy("data_pregao").pivot("ticker", tickers)
             .agg(F.max("preco_fechamento")).orderBy("data_pregao"))
+
+
+def session_gaps(refined: DataFrame) -> DataFrame:
+    """Trading dates inside each ticker's listed span on which it has no bar.
+
+    The span runs from the ticker's first to its last refined date; the dates
+    are those on which any ticker traded. The calendar-bounded date axis is
+    exploded per ticker and filtered to its span, then its own dates are
+    removed with an anti join.
+    """
+    span = refined.groupBy("ticker").agg(F.min("data_pregao").alias("_first"),
+                                         F.max("data_pregao").alias("_last"))
+    axis = _axis_array(refined.select("data_pregao"), "data_pregao")
+    expected = (span.select("ticker", "_first", "_last", F.explode(axis).alias("data_pregao"))
+                .where((F.col("data_pregao") > F.col("_first"))
+                       & (F.col("data_pregao") < F.col("_last")))
+                .select("ticker", "data_pregao"))
+    return expected.join(refined.select("ticker", "data_pregao"), ["ticker", "data_pregao"],
+                         "left_anti")

@@ -65,6 +65,7 @@ QUERY_FOR_FILE = {
     "listed_symbols_without_quotes": "symbols_without_data",
     "landed_and_revised_rows": "combine_batches",
     "stamped_listed_quotes": "ingest_quotes",
+    "missing_sessions_by_ticker": "session_gaps",
 }
 # Queries whose output equals another statement's: the refined table read back.
 SAME_AS = {

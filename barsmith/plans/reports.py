@@ -182,3 +182,8 @@ def dashboard_all_views(spark: SparkSession, root: str, ticker: str = reports.AL
                "variacao_diaria_pct", "media_movel_5d", "volume_negociado"], "data_pregao"),
     ]
     return reduce(DataFrame.unionByName, views)
+
+
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions each ticker skipped between its first and last trading date."""
+    return grids.session_gaps(refined_bars(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import indicators, reports, revisions
-from barsmith.plans.defaults import DATABASE, REFINED_TABLE
+from barsmith.plans.defaults import DATABASE
 from barsmith.plans.refinement import refined_bars
 from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import csv_export, refined as refined_io, tables
@@ -30,7 +30,7 @@ def restate_bars(spark: SparkSession, root: str) -> DataFrame:
     path = f"{out}/refined"
     keys = refined_io.TICKER_PARTITION_KEYS
     refined_io.write_refined(refined_bars(spark, root), path, keys)
-    qualified = refined_io.register_table(spark, DATABASE, REFINED_TABLE, path, keys,
+    qualified = refined_io.register_table(spark, DATABASE, "restated_bars", path, keys,
                                           database_location=f"{out}/catalog")
     landed, revised = tables.landed_bars(spark, root), tables.revised_bars(spark, root)
     touched = revisions.touched_tickers(revised)

@@ -40,7 +40,7 @@ def stream_apply_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Refined table built from the history, then revised bars applied as a stream."""
     apply_job_settings(spark)
     out = run_dir(spark, "stream_apply_revisions")
-    _, _, qualified = jobs.start_refined_table(spark, out, DATABASE, "restated_bars",
+    _, _, qualified = jobs.start_refined_table(spark, out, DATABASE, "streamed_revisions",
                                                history=tables.landed_bars(spark, root))
     for _ in range(RUNS):
         jobs.apply_revisions(spark, _landing(root, "revised_bars"), out, qualified)

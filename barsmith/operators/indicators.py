@@ -116,7 +116,7 @@ def monthly_summary(latest: DataFrame) -> DataFrame:
                 .select(*MONTHLY_COLUMNS))
 
 
-def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+def refine_all_versions_by_day(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
     """Refinement over every valid landed row, repeated and revised copies kept.
 
     The output is a multiset: a day landed three times counts three times in
@@ -129,7 +129,9 @@ def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> Da
     partial sums; day rows, at most one per ticker and trading day, then carry
     the last ``rows - 1`` closes of earlier days forward and hold the monthly
     values as windows over (ticker, month). Exploding the arrays gives the
-    rows back with their moving averages. One scan, two exchanges, no join.
+    rows back with their moving averages. One scan, two exchanges, no join:
+    the faster form when the copies of one ticker-day are known to be few.
+    ``refine_all_versions`` gives the same rows with no group in one task.
     """
     look_back = rows - 1
     bars = _renamed(valid)
@@ -183,3 +185,61 @@ def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> Da
         "ano_mes", "media_fechamento_mes", "maximo_mes", "minimo_mes", "volume_total_mes",
         "qtd_pregoes_mes", "data_particao",
         row["data_extracao"].alias("data_extracao"))
+
+
+def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+    """Refinement over every valid landed row, repeated and revised copies kept.
+
+    The output is a multiset: a day landed three times counts three times in
+    the monthly count and volume. Rows of one ticker-day have no defined order;
+    they are taken by extraction stamp, then the version ranking. No group is
+    gathered into one task, however many copies one ticker-day holds.
+
+    Rows are range-partitioned and sorted by (ticker, day, version order), so
+    even one ticker-day holding a large share of the rows is split over many
+    tasks, then checkpointed so the order is fixed. Partition row counts (one
+    row per partition) give every row its global position. Each row sends its
+    close to itself and the next ``rows - 1`` positions in one shuffle keyed by
+    position, unique keys with no skew; a position keeps the closes of its own
+    ticker. The monthly summary is a partial aggregation joined back.
+    """
+    look_back = rows - 1
+    bars = _renamed(valid).withColumns(calendar_keys())
+    order = ["ticker", "data_pregao", "data_extracao", "volume_negociado", "preco_fechamento",
+             "preco_maximo", "preco_minimo", "preco_abertura"]
+    ranked = (bars.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
+              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+              .withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                            .alias("_offset"))
+    # One row per partition: a proven size bound, joined without a shuffle of the rows.
+    positioned = ranked.join(F.broadcast(offsets), "_part").withColumn(
+        "_pos", F.col("_offset") + F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
+    payload = F.struct(*[c for c in bars.columns])
+    sent = positioned.select(
+        F.explode(F.sequence(F.lit(0), F.lit(look_back))).alias("_k"),
+        "_pos", "ticker", "preco_fechamento", payload.alias("_row"))
+    received = (sent.select((F.col("_pos") + F.col("_k")).alias("_target"), "_k", "ticker",
+                            "preco_fechamento", F.when(F.col("_k") == 0, F.col("_row")).alias("_row"))
+                .groupBy("_target")
+                .agg(F.first("_row", ignorenulls=True).alias("_row"),
+                     F.collect_list(F.struct("_k", "ticker", "preco_fechamento")).alias("_in")))
+    own = received.where(F.col("_row").isNotNull())
+    same = F.filter("_in", lambda s: s["ticker"] == F.col("_row.ticker"))
+    # Closes of this ticker among the previous positions, oldest first, then this row's.
+    frame = F.transform(F.array_sort(F.transform(same, lambda s: F.struct(
+        (-s["_k"]).alias("age"), s["preco_fechamento"].alias("close")))), lambda s: s["close"])
+    total = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x)
+    daily = own.select(
+        "_row.*",
+        F.round(total / F.size(frame), SCALE).alias("media_movel_5d"))
+    daily = daily.withColumns({
+        "variacao_diaria_pct": intraday_change_pct("preco_fechamento", "preco_abertura", SCALE),
+        "amplitude_diaria": daily_range("preco_maximo", "preco_minimo", SCALE),
+    })
+    monthly = bars.groupBy("ticker", "ano_mes").agg(
+        *[v.alias(k) for k, v in monthly_columns().items()])
+    return attach_monthly(daily, monthly).select(*REFINED_COLUMNS)

@@ -270,3 +270,16 @@ def test_csv_export_quotes_every_field_and_reads_back_by_header(spark):
     assert lines[1].startswith('"A""B","2024-01-02","1.5"')
     back = csv_export.read_export_csv(spark, f"{out}/export").collect()[0]
     assert (back.ticker, back.volume_negociado, back.variacao_diaria_pct) == ('A"B', None, None)
+
+
+def test_both_forms_of_all_versions_refinement_agree_on_a_hot_day(spark):
+    from tests.support import assert_same_rows, spark_rows
+
+    # Made-up copies: one ticker-day landed many times among ordinary days.
+    hot = [("2024-01-03", 1.0, 2.0, 0.5, 1.0 + i / 100, i % 7, "HOT1", f"2024-01-03 10:{i:02d}:00")
+           for i in range(60)]
+    calm = [(f"2024-01-{d:02d}", 1.0, 2.0, 0.5, float(d), 1, "HOT1", "2024-02-01 00:00:00")
+            for d in (2, 4, 5)] + [("2024-01-03", 1.0, 2.0, 0.5, 3.0, None, "CLM2", "x")]
+    valid = bars.valid_bars(landed(spark, hot + calm))
+    assert_same_rows(spark_rows(indicators.refine_all_versions(valid)),
+                     spark_rows(indicators.refine_all_versions_by_day(valid)))

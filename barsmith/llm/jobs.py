@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.llm import fingerprints
+from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
+from barsmith.llm.packing import pack_documents
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +25,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of each document, at a similarity of 0.85."""
     return near_duplicate_components(read_table(spark, root, "documents"), percent=85)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"], capacity=2048)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    return mix_documents(read_table(spark, root, "documents"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barsmith.llm import fingerprints
+from barsmith.llm.exact_duplicates import exact_duplicate_groups
+from barsmith.llm.line_duplicates import drop_repeated_lines
 from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
 from barsmith.llm.packing import pack_documents
@@ -35,3 +37,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     return mix_documents(read_table(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    return exact_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines that five or more documents share."""
+    cleaned = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barsmith.llm import fingerprints
 from barsmith.llm.exact_duplicates import exact_duplicate_groups
+from barsmith.llm.html_text import extract_pages
 from barsmith.llm.line_duplicates import drop_repeated_lines
 from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
 from barsmith.llm.packing import pack_documents
+from barsmith.llm.secrets import scan_secrets
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +50,13 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the lines that five or more documents share."""
     cleaned = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(read_table(spark, root, "pages"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document."""
+    return scan_secrets(read_table(spark, root, "documents"))

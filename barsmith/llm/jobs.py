@@ -14,6 +14,7 @@ from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
 from barsmith.llm.packing import pack_documents
 from barsmith.llm.secrets import scan_secrets
+from barsmith.llm.toxicity import score_toxicity
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document."""
     return scan_secrets(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with the nearest labelled example as evidence."""
+    return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels")).drop("text")

@@ -13,6 +13,7 @@ from barsmith.llm.line_duplicates import drop_repeated_lines
 from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
 from barsmith.llm.packing import pack_documents
+from barsmith.llm.quality import score_quality
 from barsmith.llm.secrets import scan_secrets
 from barsmith.llm.toxicity import score_toxicity
 
@@ -65,4 +66,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with the nearest labelled example as evidence."""
-    return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels")).drop("text")
+    return score_toxicity(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels")).drop("text")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document."""
+    return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels")).drop("text")

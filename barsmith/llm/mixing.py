@@ -114,49 +114,46 @@ def route_capacity(patterns: dict[tuple, int], quotas: dict, most: int = 3) -> d
     return given
 
 
-def select_seeded(sized: DataFrame, passes: DataFrame, seed: int) -> DataFrame:
-    """Add ``times``: how often each document is taken, so that each pattern gives its words.
+def _drawn(documents: DataFrame, seed: int) -> DataFrame:
+    """Add the document's pattern and two digits of its seeded hash."""
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    return documents.withColumns({"pattern": F.array_sort(F.array_distinct("sources")), "coarse": F.pmod(draw, F.lit(BUCKETS)),
+                                  "fine": F.pmod(F.shiftright(draw, 20), F.lit(BUCKETS))})
+
 
-    Every document is taken the whole number of passes; the rest goes to documents in order of a
-    seeded hash. Where the cut falls is found in two rounds of ``BUCKETS`` sums per pattern, so no
-    task orders a whole pattern.
+def find_cuts(sized: DataFrame, passes: DataFrame, seed: int) -> DataFrame:
+    """Add to each pattern where its last, partial pass ends in the order of the seeded hash.
+
+    The place is found in two rounds of ``BUCKETS`` sums per pattern, so no task orders a pattern.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    rows = (sized.join(passes, "pattern")
-            .withColumn("coarse", F.pmod(draw, F.lit(BUCKETS)))
-            .withColumn("fine", F.pmod(F.shiftright(draw, 20), F.lit(BUCKETS))))
-    coarse = rows.groupBy("pattern", "coarse").agg(F.sum("size").alias("words"), F.first("part").alias("part"))
+    rows = _drawn(sized, seed)
+    partial = F.broadcast(passes.where("part > 0").select("pattern", "part"))
     running = Window.partitionBy("pattern").orderBy("coarse")
-    cut = (coarse.withColumn("before", F.sum("words").over(running) - F.col("words"))
-           .where("before <= part and part < before + words")
-           .groupBy("pattern").agg(F.min("coarse").alias("cut"), F.min("before").alias("before")))
-    rows = rows.join(cut, "pattern", "left")
-    edge = rows.where("coarse = cut").groupBy("pattern", "fine").agg(
-        F.sum("size").alias("words"), F.first("part").alias("part"), F.first("before").alias("start"))
+    cuts = (rows.groupBy("pattern", "coarse").agg(F.sum("size").alias("words")).join(partial, "pattern")
+            .withColumn("before", F.sum("words").over(running) - F.col("words"))
+            .where("before <= part and part < before + words")
+            .groupBy("pattern").agg(F.min("coarse").alias("cut"), F.min("before").alias("before"), F.first("part").alias("part")))
     running = Window.partitionBy("pattern").orderBy("fine")
     # Half a document more or less: the nearer side of the quota.
-    fine_cut = (edge.withColumn("middle", F.col("start") + F.sum("words").over(running) - F.col("words") / 2)
-                .where("middle <= part").groupBy("pattern").agg(F.max("fine").alias("fine_cut")))
-    inside = F.when(F.col("cut").isNull() | (F.col("coarse") < F.col("cut")), 1).when(
-        (F.col("coarse") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut")), 1).otherwise(0)
-    return (rows.join(fine_cut, "pattern", "left").withColumn("times", F.col("whole") + F.when(F.col("part") > 0, inside).otherwise(0))
-            .drop("coarse", "fine", "cut", "before", "fine_cut", "whole", "part"))
+    middle = F.col("before") + F.sum("words").over(running) - F.col("words") / 2
+    fine = (rows.join(F.broadcast(cuts), "pattern").where("coarse = cut")
+            .groupBy("pattern", "fine").agg(F.sum("size").alias("words"), F.first("before").alias("before"), F.first("part").alias("part"))
+            .withColumn("middle", middle).where("middle <= part").groupBy("pattern").agg(F.max("fine").alias("fine_cut")))
+    return passes.join(cuts.select("pattern", "cut"), "pattern", "left").join(fine, "pattern", "left")
 
 
-def mix_sources(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 23) -> DataFrame:
-    """Add ``times`` and ``target`` (of the document's first source) to documents with a size.
+def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 23) -> DataFrame:
+    """How each combination of sources is taken: at most ``MOST_PATTERNS`` rows.
 
     ``sized`` has doc_id, size and ``sources`` (an array; a document without sources has one NULL
-    member). A document that belongs to several sources can serve the quota of any. No document is
-    taken more than ``most`` times. Reruns with one seed agree. Sums per pattern go to the driver,
-    at most ``MOST_PATTERNS`` of them.
+    member). A document of several sources can serve the quota of any. No document is taken more
+    than ``most`` times. What goes to the driver is a sum per combination.
     """
-    pattern = F.array_sort(F.array_distinct("sources"))
-    sized = sized.withColumn("pattern", pattern)
-    found = sized.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect()
+    found = (sized.groupBy(F.array_sort(F.array_distinct("sources")).alias("pattern"))
+             .agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect())
     if len(found) > MOST_PATTERNS:
         raise ValueError(f"more than {MOST_PATTERNS} combinations of sources; use fewer, broader sources")
-    patterns = {tuple(r.pattern): int(r.size or 0) for r in found}
+    patterns = {tuple(r.pattern): int(r["size"] or 0) for r in found}
     sizes: dict = {}
     for p, size in patterns.items():
         for s in p:
@@ -168,10 +165,22 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: in
     rows = []
     for p, size in patterns.items():
         whole = min(most, int(given[p] // size)) if size else 0
-        rows.append((list(p), whole, max(0.0, given[p] - whole * size) if whole < most else 0.0, float(targets[p[0]]), sizes[p[0]]))
+        part = given[p] - whole * size if whole < most else 0.0
+        rows.append((list(p), whole, max(0.0, part), float(targets[p[0]]), sizes[p[0]]))
     passes = sized.sparkSession.createDataFrame(
         rows, "pattern array<string>, whole int, part double, target double, source_size bigint")
-    return select_seeded(sized, F.broadcast(passes), seed).drop("pattern")
+    return find_cuts(sized, passes, seed).checkpoint()
+
+
+def take_documents(documents: DataFrame, plan: DataFrame, seed: int = 23) -> DataFrame:
+    """Add ``times`` (how often the mix takes a document), and target and source_size of its first source.
+
+    ``documents`` has doc_id and ``sources``. Reruns with one seed agree.
+    """
+    before = (F.col("coarse") < F.col("cut")) | ((F.col("coarse") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut")))
+    partial = F.when((F.col("part") > 0) & (F.col("cut").isNull() | before), 1).otherwise(0)
+    return (_drawn(documents, seed).join(F.broadcast(plan), "pattern").withColumn("times", F.col("whole") + partial)
+            .drop("pattern", "coarse", "fine", "whole", "part", "cut", "fine_cut"))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
@@ -180,6 +189,6 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     NULL is a source of its own; texts that are NULL or without words have size 0 and give nothing.
     Columns other than doc_id, text and source are ignored.
     """
-    sized = count_words(documents.select("doc_id", "source", "text")).checkpoint()
-    return mix_sources(sized.withColumn("sources", F.array("source"))).select(
+    sized = count_words(documents.select("doc_id", "source", "text")).withColumn("sources", F.array("source")).checkpoint()
+    return take_documents(sized, plan_mix(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))

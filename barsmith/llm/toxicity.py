@@ -168,11 +168,12 @@ def distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Add held_out, score, predicted, nearest_id and similarity to doc_id and text.
+    """Add held_out, score, predicted, nearest_id and similarity to the documents.
 
     Learns from at most ``MOST_EXAMPLES`` documents per label, none of them held out. The score is
     the share of toxic documents among examples with such votes. NULL, empty and wordless texts are
-    scored like any other text without telling terms; without examples every score is 0.5.
+    scored like any other text without telling terms; without examples every score is 0.5. Columns
+    of ``documents`` that have the name of an added one are replaced.
     """
     examples = distinct_examples(documents, labels)
     totals = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
@@ -219,6 +220,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
                                                   pa.array(nearest, pa.int64(), mask=nearest < 0), pa.array(similar)],
                                                  names=[*part.schema.names, "score", "predicted", "nearest_id", "similarity"])
 
-    rows = documents.select("doc_id", held_out(3, 1).alias("held_out"), "text")
-    added = "score double, predicted int, nearest_id bigint, similarity double"
-    return rows.mapInArrow(score, f"doc_id bigint, held_out boolean, text string, {added}")
+    added = {"held_out": held_out(3, 1), "score": F.lit(0.0), "predicted": F.lit(0), "nearest_id": F.lit(0).cast("bigint"), "similarity": F.lit(0.0)}
+    rows = documents.drop(*added).withColumn("held_out", added.pop("held_out"))
+    return rows.mapInArrow(score, rows.withColumns(added).schema)

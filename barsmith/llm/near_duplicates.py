@@ -32,12 +32,12 @@ CELLS = 1 << 18
 class MinHasher:
     """``bands`` bands of ``rows`` minima each over runs of ``words`` words.
 
-    A pair of similarity 0.85 is missed by all 24 bands of 6 with a probability of 0.00001.
+    A pair of similarity 0.8 is missed by all 30 bands of 5 with a probability of 0.00001.
     """
 
     words: int = 5
-    bands: int = 24
-    rows: int = 6
+    bands: int = 30
+    rows: int = 5
     seed: int = 11
 
     @cached_property
@@ -119,7 +119,7 @@ def _keep_pairs(pairs: DataFrame, left: str, right: str, alike: Callable[[bytes,
 
 def confirmed_links(pairs: DataFrame, signed: DataFrame, documents: DataFrame, hasher: MinHasher, percent: int) -> DataFrame:
     """The candidate pairs (node, target) whose full sets have at least that similarity."""
-    likely = percent / 100 - 0.17  # over four standard errors of the estimate from 144 minima
+    likely = percent / 100 - 0.17  # over four standard errors of the estimate from 150 minima
 
     def close(a: pa.Buffer, b: pa.Buffer) -> bool:
         return (np.frombuffer(a, np.uint16) == np.frombuffer(b, np.uint16)).mean() >= likely

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from barsmith.llm.text_arrays import hash_words, mix, shingles, text_slices
 LOWEST_ID = -(1 << 63)
 MARKS = 1 << 20
 CELLS = 1 << 18
+MEMBERS_AT_ONCE = 1024
+QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -117,6 +120,23 @@ def _keep_pairs(pairs: DataFrame, left: str, right: str, alike: Callable[[bytes,
     return pairs.select("node", "target", left, right).mapInArrow(judge, "node bigint, target bigint")
 
 
+def member_sets(documents: DataFrame, nodes: DataFrame, hasher: MinHasher) -> DataFrame:
+    """(node, members): the full sets of the given nodes."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", 1 << 20):
+                sets = distinct_members(part.column("text"), hasher.words)
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([x.tobytes() for x in sets], pa.binary())],
+                                                 names=["node", "members"])
+
+    # At most MARKS rows whatever the input: enough to skip most texts that are not asked for.
+    mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).alias("mark")
+    marks = nodes.select(mark).distinct()
+    texts = _nodes(documents).withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").select("node", "text")
+    return texts.mapInArrow(members, "node bigint, members binary").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def confirmed_links(pairs: DataFrame, signed: DataFrame, documents: DataFrame, hasher: MinHasher, percent: int) -> DataFrame:
     """The candidate pairs (node, target) whose full sets have at least that similarity."""
     likely = percent / 100 - 0.17  # over four standard errors of the estimate from 150 minima
@@ -132,23 +152,12 @@ def confirmed_links(pairs: DataFrame, signed: DataFrame, documents: DataFrame, h
         shared = int((both[1:] == both[:-1]).sum())
         return 100 * shared >= percent * (len(both) - shared)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", 1 << 20):
-                sets = distinct_members(part.column("text"), hasher.words)
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([x.tobytes() for x in sets], pa.binary())],
-                                                 names=["node", "members"])
-
     prints = signed.select("node", "signature").dropDuplicates(["node"])
     signed_pairs = (pairs.join(prints.withColumnRenamed("signature", "left"), "node")
                     .join(prints.toDF("target", "right"), "target"))
     close_pairs = _keep_pairs(signed_pairs, "left", "right", close).checkpoint()
     ends = close_pairs.select("node").union(close_pairs.select("target")).distinct()
-    # At most MARKS rows whatever the input: enough to skip most texts that no pair needs.
-    mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).alias("mark")
-    marks = ends.select(mark).distinct()
-    texts = _nodes(documents).withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").select("node", "text")
-    sets = texts.mapInArrow(members, "node bigint, members binary").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    sets = member_sets(documents, ends, hasher)
     full = (close_pairs.join(sets.withColumnRenamed("members", "left"), "node")
             .join(sets.toDF("target", "right"), "target"))
     return _keep_pairs(full, "left", "right", confirm)
@@ -173,9 +182,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, hasher: M
     crowded = banded.join(least, "band").select("band", "node", "target").checkpoint()
     direct = crowded.where("node != target").select("node", "target").distinct()
     links = confirmed_links(direct, signed, documents, hasher, percent).checkpoint()
-    rest = _open_pairs(crowded, connected_components(links)).checkpoint()
-    if not rest.isEmpty():
-        links = links.union(confirmed_links(rest, signed, documents, hasher, percent))
+    links = links.union(remaining_links(crowded, connected_components(links), documents, hasher, percent))
     components = connected_components(links.union(copies))
     own = F.coalesce("component", "node")
     return (signed.select("node", "n_shingles").join(components, "node", "left")
@@ -186,18 +193,66 @@ def _id(node: F.Column) -> F.Column:
     return F.when(node != F.lit(LOWEST_ID), node)
 
 
-def _open_pairs(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components and were not compared yet.
+def remaining_links(crowded: DataFrame, components: DataFrame, documents: DataFrame, hasher: MinHasher, percent: int) -> DataFrame:
+    """Links between different components of one bucket, enough of them to join what belongs together.
 
-    One side is outside the bucket's largest component, so a bucket with one component has none.
+    Documents outside a bucket's largest component are compared with all of the bucket, in blocks of
+    a fixed size on either side, so a large bucket spreads over many tasks.
     """
     placed = (crowded.join(components, "node", "left")
-              .select("band", "node", F.col("target").alias("compared"), F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    mixed = mixed.where("low != high and size > 2").select("band")
-    placed = placed.join(mixed, "band", "left_semi")
-    main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max(F.struct("count", "component")).alias("main")).select("band", F.col("main.component").alias("main")))
-    outside = placed.join(main, "band").where("component != main").select("band", F.col("node").alias("left"), F.col("component").alias("left_component"))
-    return (placed.join(outside, "band").where("component != left_component and node != compared and left != compared")
-            .select(F.greatest("node", "left").alias("node"), F.least("node", "left").alias("target")).distinct())
+              .select("band", "node", F.coalesce("component", "node").alias("component")))
+    parts = placed.groupBy("band", "component").count()
+    mixed = (parts.groupBy("band").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("parts"))
+             .where("parts > 1 and size > 2")
+             .select("band", F.col("main.component").alias("main"), F.ceil(F.col("size") / MEMBERS_AT_ONCE).cast("int").alias("member_blocks"),
+                     F.ceil((F.col("size") - F.col("main.count")) / QUERIES_AT_ONCE).cast("int").alias("query_blocks")))
+    opened = placed.join(mixed, "band").checkpoint()
+    rows = opened.join(member_sets(documents, opened.select("node").distinct(), hasher), "node")
+    turn = F.xxhash64("node")
+    spots = {
+        False: F.expr("transform(sequence(0, query_blocks - 1), x -> struct(x as query_block, mine as member_block))"),
+        True: F.expr("transform(sequence(0, member_blocks - 1), x -> struct(mine as query_block, x as member_block))"),
+    }
+    members = rows.withColumn("mine", F.pmod(turn, F.col("member_blocks")).cast("int"))
+    queries = rows.where("component != main").withColumn("mine", F.pmod(turn, F.col("query_blocks")).cast("int"))
+    key = ["band", "query_block", "member_block"]
+    sides = [side.select("band", F.explode(spots[asks]).alias("spot"), F.lit(asks).alias("asks"), "node", "component", "members")
+             .select("band", "spot.*", "asks", "node", "component", "members") for asks, side in ((False, members), (True, queries))]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(x.to_pylist() for x in batch.columns), strict=True))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            found = spanning_links([row[3:] for row in group], percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["node", "target"])
+
+    return (sides[0].union(sides[1]).repartition(*key).sortWithinPartitions(*key, "asks", "node")
+            .mapInArrow(link, "node bigint, target bigint"))
+
+
+def spanning_links(rows: list[tuple[bool, int, int, bytes]], percent: int) -> list[tuple[int, int]]:
+    """Links that join the components of a block, from (asks, node, component, members) rows.
+
+    Asking rows are compared with all others; a link within what is already joined is left out.
+    """
+    members, queries = ([row for row in rows if row[0] == asks] for asks in (False, True))
+    if not members or not queries:
+        return []
+    sets = [np.frombuffer(row[3], np.uint64) for row in members + queries]
+    sizes = np.array([len(x) for x in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    count = len(members)
+    label = np.array([row[2] for row in members + queries])
+    flat, flags, found = codes[: starts[count]], np.zeros(codes.max() + 1, np.int32), []
+    for i in range(count, len(sets)):
+        own = codes[starts[i] : starts[i + 1]]
+        flags[own] = 1
+        shared = np.add.reduceat(flags[flat], starts[:count])
+        flags[own] = 0
+        linked = 100 * shared >= percent * (sizes[:count] + sizes[i] - shared)
+        while len(others := np.flatnonzero(linked & (label[:count] != label[i]))):
+            found.append((queries[i - count][1], members[others[0]][1]))
+            label[label == label[others[0]]] = label[i]
+    return found
+

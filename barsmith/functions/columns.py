@@ -75,7 +75,8 @@ def direction(value: str | Column) -> Column:
 
 def nanos_to_timestamp(c: str | Column) -> Column:
     """A nanosecond count since the epoch (a timestamp read as long) as a timestamp."""
-    return F.timestamp_micros(F.floor(_col(c) / 1000).cast("long"))
+    c = _col(c)
+    return F.timestamp_micros(F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000)))
 
 
 def stringify_timestamps(df: DataFrame) -> DataFrame:

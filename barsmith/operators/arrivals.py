@@ -1,11 +1,11 @@
-"""Storage notifications: raw-key extraction, changed partitions, trigger decisions."""
+"""Storage notifications: raw-key extraction, changed partitions, redelivered copies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.schemas import ARRIVAL_BODY
+from barsmith.schemas import ARRIVAL_RECORD
 
 RAW_PREFIX = "raw/"
 OK, MALFORMED = "ok", "malformed"
@@ -19,11 +19,15 @@ def arrival_records(arrivals: DataFrame) -> DataFrame:
     Every record is used, not only the first. A body that is not JSON, has no
     ``Records`` array or an empty one gives one row with NULL index and keys; a
     record without bucket name or key gives a row with its index and NULL keys.
+    Records are parsed one by one, so a bad one does not hide the others; the
+    body is wrapped in an object first, which makes text after it an error.
     """
-    records = F.from_json("body", ARRIVAL_BODY)["Records"]
+    wrapped = F.concat(F.lit('{"doc":'), F.col("body"), F.lit("}"))
+    records = F.from_json(wrapped, "doc struct<Records: array<string>>")["doc"]["Records"]
     usable = F.when(F.size(records) > 0, records)
     exploded = arrivals.select("message_id", "received_at",
-                               F.posexplode_outer(usable).alias("record_index", "record"))
+                               F.posexplode_outer(usable).alias("record_index", "text"))
+    exploded = exploded.withColumn("record", F.from_json("text", ARRIVAL_RECORD))
     bucket = F.col("record.s3.bucket.name")
     key = F.col("record.s3.object.key")
     complete = bucket.isNotNull() & key.isNotNull()

@@ -54,21 +54,6 @@ def price_series_one_ticker(refined: DataFrame, ticker: str) -> DataFrame:
             .orderBy("data_pregao"))
 
 
-def price_series_wide(refined: DataFrame, max_tickers: int = 10_000) -> DataFrame:
-    """One row per date and one close column per ticker (the chart-ready pivot).
-
-    The pivot values are the distinct tickers, collected once; a universe
-    larger than ``max_tickers`` is refused rather than building a table that
-    wide, and the long form ``price_series`` serves it instead.
-    """
-    tickers = [r[0] for r in refined.select("ticker").distinct()
-               .orderBy("ticker").limit(max_tickers + 1).collect()]
-    if len(tickers) > max_tickers:
-        raise ValueError(f"more than {max_tickers} tickers; use price_series instead")
-    return (refined.groupBy("data_pregao").pivot("ticker", tickers)
-            .agg(F.max("preco_fechamento")).orderBy("data_pregao"))
-
-
 def session_gaps(refined: DataFrame) -> DataFrame:
     """Trading dates inside each ticker's listed span on which it has no bar.
 

@@ -116,77 +116,6 @@ def monthly_summary(latest: DataFrame) -> DataFrame:
                 .select(*MONTHLY_COLUMNS))
 
 
-def refine_all_versions_by_day(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
-    """Refinement over every valid landed row, repeated and revised copies kept.
-
-    The output is a multiset: a day landed three times counts three times in
-    the monthly count and volume. Rows of one ticker-day have no defined order;
-    they are taken by extraction stamp, then the version ranking.
-
-    Repeated copies make one ticker a hot key, so the work is not one window
-    per ticker over raw rows. The copies of each (ticker, day) are gathered into
-    one sorted array (bounded by the extractions of one day) with the day's
-    partial sums; day rows, at most one per ticker and trading day, then carry
-    the last ``rows - 1`` closes of earlier days forward and hold the monthly
-    values as windows over (ticker, month). Exploding the arrays gives the
-    rows back with their moving averages. One scan, two exchanges, no join:
-    the faster form when the copies of one ticker-day are known to be few.
-    ``refine_all_versions`` gives the same rows with no group in one task.
-    """
-    look_back = rows - 1
-    bars = _renamed(valid)
-    version = [c for c in ("data_extracao", "volume_negociado", "preco_fechamento",
-                           "preco_maximo", "preco_minimo", "preco_abertura")]
-    days = bars.groupBy("ticker", "data_pregao").agg(
-        F.array_sort(F.collect_list(F.struct(*version))).alias("_rows"),
-        F.sum("preco_fechamento").alias("_close_sum"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("preco_maximo").alias("_high"),
-        F.min("preco_minimo").alias("_low"),
-        F.sum("volume_negociado").alias("_volume"))
-    days = days.withColumns(calendar_keys())
-    closes = F.transform("_rows", lambda r: r["preco_fechamento"])
-
-    def last(arr, n):
-        return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
-
-    earlier = (Window.partitionBy("ticker").orderBy("ano_mes", "data_pregao")
-               .rowsBetween(-look_back, -1))
-    month = _month_window()
-    days = days.withColumns({
-        "_closes": closes,
-        "_carried": last(F.flatten(F.collect_list(last(closes, look_back)).over(earlier)),
-                         look_back),
-        "media_fechamento_mes": F.round(F.sum("_close_sum").over(month)
-                                        / F.sum("_n").over(month), SCALE),
-        "maximo_mes": F.round(F.max("_high").over(month), SCALE),
-        "minimo_mes": F.round(F.min("_low").over(month), SCALE),
-        "volume_total_mes": F.sum("_volume").over(month),
-        "qtd_pregoes_mes": F.sum("_n").over(month),
-    })
-    exploded = days.select("*", F.posexplode("_rows").alias("_pos", "_row"))
-    combined = F.concat("_carried", "_closes")
-    end = F.size("_carried") + F.col("_pos") + 1
-    begin = F.greatest(end - look_back, F.lit(1))
-    frame = F.slice(combined, begin, end - begin + 1)
-    total = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x)
-    row = {c: F.col(f"_row.{c}") for c in version}
-    return exploded.select(
-        "ticker", "data_pregao",
-        row["preco_abertura"].alias("preco_abertura"),
-        row["preco_fechamento"].alias("preco_fechamento"),
-        row["preco_maximo"].alias("preco_maximo"),
-        row["preco_minimo"].alias("preco_minimo"),
-        row["volume_negociado"].alias("volume_negociado"),
-        F.round(total / F.size(frame), SCALE).alias("media_movel_5d"),
-        intraday_change_pct(row["preco_fechamento"], row["preco_abertura"], SCALE)
-        .alias("variacao_diaria_pct"),
-        daily_range(row["preco_maximo"], row["preco_minimo"], SCALE).alias("amplitude_diaria"),
-        "ano_mes", "media_fechamento_mes", "maximo_mes", "minimo_mes", "volume_total_mes",
-        "qtd_pregoes_mes", "data_particao",
-        row["data_extracao"].alias("data_extracao"))
-
-
 def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
     """Refinement over every valid landed row, repeated and revised copies kept.
 

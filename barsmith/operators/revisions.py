@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.bars import latest_bar_per_day
+from barsmith.operators.bars import keyed_bars, latest_bar_per_day
 from barsmith.operators.indicators import refine
 from barsmith.schemas import REFINED_COLUMNS
 
@@ -33,8 +33,8 @@ def restate_bars(history: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def touched_tickers(revisions: DataFrame) -> DataFrame:
-    """Distinct tickers with at least one usable revised bar."""
-    return latest_bar_per_day(revisions).select("ticker").distinct()
+    """Distinct tickers with a revised bar; an unusable close counts, since it hides the old one."""
+    return keyed_bars(revisions).select("ticker").distinct()
 
 
 def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -114,10 +114,6 @@ def price_series_one_ticker(spark: SparkSession, root: str,
     return grids.price_series_one_ticker(refined_bars(spark, root), ticker)
 
 
-def price_series_wide(spark: SparkSession, root: str) -> DataFrame:
-    return grids.price_series_wide(refined_bars(spark, root))
-
-
 def monthly_close_series(spark: SparkSession, root: str) -> DataFrame:
     return grids.monthly_close_series(refined_bars(spark, root))
 

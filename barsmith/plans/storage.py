@@ -36,7 +36,7 @@ def restate_bars(spark: SparkSession, root: str) -> DataFrame:
     touched = revisions.touched_tickers(revised)
     restated = revisions.restate_bars(landed.join(touched, "ticker", "left_semi"),
                                       revised.join(touched, "ticker", "left_semi"))
-    refined_io.replace_partitions(restated, path, keys)
+    refined_io.replace_partitions(restated, path, keys, touched=touched)
     refined_io.refresh_table(spark, qualified)
     return refined_io.read_table(spark, qualified)
 

@@ -1,7 +1,7 @@
 """Streaming jobs over the landed tables, each run to completion and then resumed once.
 
 The landed table files serve as the landing folder: the stream consumes them
-one file per micro-batch, and the second run resumes from the checkpoint and
+in one micro-batch, and the second run resumes from the checkpoint and
 finds nothing new, as a restart after a stop would.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.ingest import LOOKBACK_DAYS
 from barsmith.plans.defaults import AS_OF, DATABASE, EXTRACTED_AT
-from barsmith.schemas import INGESTED_BARS, MONTHLY_COLUMNS
+from barsmith.schemas import INGESTED_BARS, MONTHLY_COLUMNS, MONTHLY_SUMMARY
 from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import raw, tables
 from barsmith.sources.refined import read_table
@@ -60,7 +60,7 @@ def stream_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_monthly_summary")
     for _ in range(RUNS):
         path = jobs.maintain_monthly_summary(spark, _landing(root, "landed_bars"), out)
-    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
+    return spark.read.schema(MONTHLY_SUMMARY).parquet(path).fillna("", ["ticker"]).select(*MONTHLY_COLUMNS)
 
 
 def stream_ingest_quotes(spark: SparkSession, root: str, as_of: str = AS_OF,
@@ -84,19 +84,6 @@ def stream_arrival_keys(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedupe_arrivals(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_dedupe_arrivals")
     for _ in range(RUNS):
-        jobs.dedupe_arrivals(spark, _landing(root, "arrivals"), f"{out}/unique",
-                             f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/unique").select("message_id", "received_at", "body")
-
-
-def refresh_trigger_decisions(spark: SparkSession, root: str, hold_seconds: float = 60.0) -> DataFrame:
-    """Start/absorbed decision of every raw arrival under one refinement lock."""
-    from barsmith.streaming.trigger import trigger_decisions
-
-    out = run_dir(spark, "refresh_trigger_decisions")
-    for _ in range(RUNS):
-        trigger_decisions(spark, _landing(root, "arrivals"), f"{out}/decisions",
-                          f"{out}/checkpoint", hold_seconds=hold_seconds)
-    return spark.read.parquet(f"{out}/decisions").select(
-        "lock", "message_id", "received_at", "record_index", "object_key", "decision",
-        "run_started_at")
+        unique = jobs.dedupe_arrivals(spark, _landing(root, "arrivals"), f"{out}/copies",
+                                      f"{out}/checkpoint")
+    return unique.select("message_id", "received_at", "body")

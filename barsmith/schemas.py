@@ -62,16 +62,14 @@ INGESTED_BARS = T.StructType([
 ])
 
 # Storage notification body; only the fields the jobs use are declared.
-ARRIVAL_BODY = T.StructType([
-    T.StructField("Records", T.ArrayType(T.StructType([
-        T.StructField("s3", T.StructType([
-            T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
-            T.StructField("object", T.StructType([
-                T.StructField("key", T.StringType()),
-                T.StructField("size", T.LongType()),
-            ])),
+ARRIVAL_RECORD = T.StructType([
+    T.StructField("s3", T.StructType([
+        T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
+        T.StructField("object", T.StructType([
+            T.StructField("key", T.StringType()),
+            T.StructField("size", T.LongType()),
         ])),
-    ]))),
+    ])),
 ])
 
 LATEST_BAR_COLUMNS = ["ticker", "data_pregao", "open", "high", "low", "close", "volume",
@@ -101,6 +99,8 @@ REFINED_COLUMNS = REFINED_BARS.fieldNames()
 
 MONTHLY_COLUMNS = ["ticker", "ano_mes", "media_fechamento_mes", "maximo_mes", "minimo_mes",
                    "volume_total_mes", "qtd_pregoes_mes"]
+MONTHLY_SUMMARY = ("ticker string, ano_mes string, media_fechamento_mes double, maximo_mes double, "
+                   "minimo_mes double, volume_total_mes bigint, qtd_pregoes_mes bigint")
 
 # The 13 columns of the daily view and its CSV export, in export order.
 DAILY_VIEW = T.StructType([

@@ -37,17 +37,40 @@ def write_refined(df: DataFrame, path: str,
 
 
 def replace_partitions(df: DataFrame, path: str,
-                       keys: tuple[str, ...] = TICKER_PARTITION_KEYS) -> None:
-    """Replace only the partitions present in ``df``, keeping every other one."""
+                       keys: tuple[str, ...] = TICKER_PARTITION_KEYS,
+                       touched: DataFrame | None = None) -> None:
+    """Replace only the partitions present in ``df``, keeping every other one.
+
+    ``touched`` names tickers whose folders must equal their rows in ``df`` even
+    when none is left; such a folder is replaced by an empty file. These are
+    tickers that lost their last valid bar, so there are few.
+    """
     (_clustered(df, keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys)
        .parquet(path))
+    if touched is not None:
+        _empty_lost_tickers(df, path, touched)
+
+
+def _empty_lost_tickers(df: DataFrame, path: str, touched: DataFrame) -> None:
+    spark = df.sparkSession
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    nothing = df.limit(0).drop("ticker").coalesce(1)
+    for (ticker,) in touched.join(df.select("ticker").distinct(), "ticker", "left_anti").collect():
+        folder = f"{path}/{names.getPartitionPathString('ticker', ticker)}"
+        nothing.write.mode("overwrite").parquet(folder)
 
 
 def read_refined(spark: SparkSession, path: str) -> DataFrame:
     """Read a refined folder with partition keys as strings, in refined column order."""
-    return spark.read.schema(REFINED_BARS).parquet(path).select(*REFINED_BARS.fieldNames())
+    return _with_empty_ticker(spark.read.schema(REFINED_BARS).parquet(path)).select(
+        *REFINED_BARS.fieldNames())
+
+
+def _with_empty_ticker(df: DataFrame) -> DataFrame:
+    """Refined rows always have a ticker; an empty one comes back from its folder as NULL."""
+    return df.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
 def _ddl_columns(schema: T.StructType) -> str:
@@ -88,12 +111,15 @@ def refresh_table(spark: SparkSession, qualified: str) -> None:
 
 def read_table(spark: SparkSession, qualified: str) -> DataFrame:
     """The whole registered table, in refined column order."""
-    df = spark.table(qualified)
+    df = _with_empty_ticker(spark.table(qualified))
     return df.select(*[F.col(f"`{c}`") for c in REFINED_BARS.fieldNames() if c in df.columns])
 
 
 def query_refined(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:
     """Run SQL over the registered table; with ``database`` the bare name resolves too."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database or before)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -72,7 +72,8 @@ class RefinedRefresh:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         merged = upsert_latest(self.spark, self.state_path, batch, self.priority)
         refined = indicators.refine(as_latest_bars(merged))
-        replace_partitions(refined, self.refined_path, TICKER_PARTITION_KEYS)
+        replace_partitions(refined, self.refined_path, TICKER_PARTITION_KEYS,
+                           touched=merged.select("ticker").distinct())
         refresh_table(self.spark, self.qualified_table)
 
 
@@ -95,7 +96,7 @@ def start_refined_table(spark: SparkSession, out: str, database: str, table: str
 
 
 def refresh_on_arrival(spark: SparkSession, landing: str, out: str, database: str, table: str,
-                       max_files_per_trigger: int | None = 1) -> str:
+                       max_files_per_trigger: int | None = None) -> str:
     """Stream raw bar files from ``landing`` into a refined table; returns its name.
 
     Safe to call again with the same ``out``: the checkpoint resumes after the
@@ -114,7 +115,7 @@ def refresh_on_arrival(spark: SparkSession, landing: str, out: str, database: st
 
 
 def apply_revisions(spark: SparkSession, revisions: str, out: str, qualified: str,
-                    max_files_per_trigger: int | None = 1) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Stream revised bar files into a refined table started from a history."""
     stream = file_stream(spark, revisions, REVISED_BARS, max_files_per_trigger)
     run_until_caught_up(stream, f"{out}/checkpoint",
@@ -123,7 +124,7 @@ def apply_revisions(spark: SparkSession, revisions: str, out: str, qualified: st
 
 
 def maintain_latest_bars(spark: SparkSession, landing: str, out: str,
-                         max_files_per_trigger: int | None = 1) -> str:
+                         max_files_per_trigger: int | None = None) -> str:
     """Upsert streamed raw bars into the keyed latest-bar table; returns its folder."""
     state_path = f"{out}/latest_bars"
     if not _exists(spark, state_path):
@@ -135,7 +136,7 @@ def maintain_latest_bars(spark: SparkSession, landing: str, out: str,
 
 
 def maintain_monthly_summary(spark: SparkSession, landing: str, out: str,
-                             max_files_per_trigger: int | None = 1) -> str:
+                             max_files_per_trigger: int | None = None) -> str:
     """Keep the monthly summary of streamed raw bars current; returns its folder.
 
     Each batch recomputes the months of the tickers it touched from their
@@ -148,7 +149,7 @@ def maintain_monthly_summary(spark: SparkSession, landing: str, out: str,
     def body(batch: DataFrame, _: int) -> None:
         merged = upsert_latest(spark, state_path, batch)
         replace_partitions(indicators.monthly_summary(as_latest_bars(merged)), summary_path,
-                           TICKER_PARTITION_KEYS)
+                           TICKER_PARTITION_KEYS, touched=merged.select("ticker").distinct())
 
     run_until_caught_up(file_stream(spark, landing, REVISED_BARS, max_files_per_trigger),
                         f"{out}/checkpoint", body)
@@ -178,19 +179,16 @@ def arrival_keys(spark: SparkSession, notifications: str, sink_path: str, checkp
 
 
 def dedupe_arrivals(spark: SparkSession, notifications: str, sink_path: str, checkpoint: str,
-                    redelivery_window: str = "1 hour",
-                    max_files_per_trigger: int | None = None) -> None:
-    """Drop redelivered notifications; state is bounded by the redelivery window.
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream notifications into ``sink_path``; returns one row per message id.
 
-    The first copy of a message is kept; a copy arriving within
-    ``redelivery_window`` of it (event time) is dropped, and ids older than the
-    watermark leave the state.
+    Copies are reduced when the folder is read, not on arrival: files may come in
+    any order, and the earliest copy of a message may come last. So no message is
+    dropped for being late, and no state grows with the stream.
     """
     stream = file_stream(spark, notifications, ARRIVALS, max_files_per_trigger)
-    unique = (stream.withWatermark("received_at", redelivery_window)
-              .dropDuplicatesWithinWatermark(["message_id"]))
-    run_until_caught_up(unique.select("message_id", "received_at", "body"), checkpoint,
-                        sink_path=sink_path)
+    run_until_caught_up(stream, checkpoint, sink_path=sink_path)
+    return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

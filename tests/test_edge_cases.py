@@ -272,14 +272,37 @@ def test_csv_export_quotes_every_field_and_reads_back_by_header(spark):
     assert (back.ticker, back.volume_negociado, back.variacao_diaria_pct) == ('A"B', None, None)
 
 
-def test_both_forms_of_all_versions_refinement_agree_on_a_hot_day(spark):
-    from tests.support import assert_same_rows, spark_rows
-
-    # Made-up copies: one ticker-day landed many times among ordinary days.
-    hot = [("2024-01-03", 1.0, 2.0, 0.5, 1.0 + i / 100, i % 7, "HOT1", f"2024-01-03 10:{i:02d}:00")
-           for i in range(60)]
-    calm = [(f"2024-01-{d:02d}", 1.0, 2.0, 0.5, float(d), 1, "HOT1", "2024-02-01 00:00:00")
-            for d in (2, 4, 5)] + [("2024-01-03", 1.0, 2.0, 0.5, 3.0, None, "CLM2", "x")]
-    valid = bars.valid_bars(landed(spark, hot + calm))
-    assert_same_rows(spark_rows(indicators.refine_all_versions(valid)),
-                     spark_rows(indicators.refine_all_versions_by_day(valid)))
+def test_csv_export_keeps_spaces_and_empty_tickers(spark):
+    from barsmith.sources import csv_export
+
+    out = run_dir(spark, "csv_spaces")
+    rows = landed(spark, [("2024-01-02", 1.0, 2.0, 1.0, 1.5, 1, t, "x") for t in ("AB ", " CD", "")])
+    csv_export.export_csv(reports.daily_view(indicators.refine(bars.latest_bar_per_day(rows))), f"{out}/export")
+    assert {r.ticker for r in csv_export.read_export_csv(spark, f"{out}/export").collect()} == {"AB ", " CD", ""}
+
+
+def test_raw_layer_replaces_empty_and_null_keys_apart(spark):
+    from barsmith.sources import raw
+
+    out = run_dir(spark, "raw_keys")
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "close double, data_particao string, ticker string")
+
+    raw.write_raw(batch((1.0, "", "A"), (2.0, None, "A"), (3.0, "2024-01-02", None)), out)
+    raw.write_raw(batch((4.0, None, "A")), out)
+    got = {(r.close, r.data_particao, r.ticker) for r in raw.read_raw(spark, out).collect()}
+    assert got == {(1.0, "", "A"), (4.0, None, "A"), (3.0, "2024-01-02", None)}
+
+
+def test_bad_notification_records_do_not_hide_good_ones(spark):
+    from barsmith import schemas
+    from barsmith.operators import arrivals
+
+    good = '{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/k"}}}'
+    # Made-up notifications: one with a record that is no object, one with text after the JSON.
+    rows = [("a", None, '{"Records":[7,%s]}' % good), ("b", None, '{"Records":[%s]} xyz' % good)]
+    got = arrivals.arrival_records(spark.createDataFrame(rows, schemas.ARRIVALS)).collect()
+    assert sorted((r.message_id, r.record_index, r.object_key, r.status) for r in got if r.record_index is not None) == [
+        ("a", 0, None, "malformed"), ("a", 1, "raw/k", "ok")]
+    assert [(r.status, r.object_key) for r in got if r.message_id == "b"] == [("malformed", None)]

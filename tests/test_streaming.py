@@ -43,26 +43,26 @@ def test_refresh_on_arrival_equals_full_rebuild_across_restarts(spark):
     assert ("BBB2", dt.date(2024, 1, 2)) not in {(g[0], g[1]) for g in got}
 
 
-def test_trigger_decisions_follow_the_lock_across_bursts(spark):
-    from barsmith.streaming.trigger import trigger_decisions
-
-    out = run_dir(spark, "trigger_test")
-    rec = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/k%d"}}}]}'
-    base = dt.datetime(2024, 1, 2, 22, 0, 0)
-    # Made-up arrival times in seconds; the second burst lands after a restart.
-    bursts = [[0, 10, 59, 60, 61], [130, 150, 500]]
-    seen = []
+def test_ticker_that_loses_its_only_valid_bar_disappears(spark):
+    out = run_dir(spark, "stream_loss")
+    # Made-up bars; the second burst makes the only bar of the numeric ticker invalid.
+    bursts = [[("2024-01-02", 1.0, 2.0, 1.0, 1.5, 10, t, "2024-01-02 22:00:00") for t in ("0700", "0005")],
+              [("2024-01-02", 1.0, 2.0, 1.0, None, 10, "0700", "2024-01-03 22:00:00")]]
     for i, burst in enumerate(bursts):
-        rows = [(f"m{s}", base + dt.timedelta(seconds=s), rec % s) for s in burst]
-        spark.createDataFrame(rows, schemas.ARRIVALS).coalesce(1).write.parquet(
-            f"{out}/landing/batch={i}")
-        trigger_decisions(spark, f"{out}/landing/*", f"{out}/decisions", f"{out}/checkpoint",
-                          hold_seconds=60)
-        seen += burst
-    got = {r.message_id: (r.decision, r.run_started_at)
-           for r in spark.read.parquet(f"{out}/decisions").collect()}
-    at = {s: base + dt.timedelta(seconds=s) for s in seen}
-    assert got == {"m0": ("start", at[0]), "m10": ("absorbed", at[0]), "m59": ("absorbed", at[0]),
-                   "m60": ("start", at[60]), "m61": ("absorbed", at[60]),
-                   "m130": ("start", at[130]), "m150": ("absorbed", at[130]),
-                   "m500": ("start", at[500])}
+        bar_rows(spark, burst).coalesce(1).write.parquet(f"{out}/landing/batch={i}")
+        qualified = jobs.refresh_on_arrival(spark, f"{out}/landing/*", out, "stream_loss", "bars")
+        left = {r.ticker for r in read_table(spark, qualified).collect()}
+        assert left == ({"0005"} if i else {"0005", "0700"})
+
+
+def test_earliest_copy_of_a_message_wins_whenever_it_lands(spark):
+    out = run_dir(spark, "dedupe")
+    day = dt.datetime(2024, 1, 2)
+    # Made-up deliveries: the second file brings older first copies.
+    files = [[("a", 20), ("b", 30)], [("a", 1), ("c", 2), ("d", 3)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame([(m, day + dt.timedelta(days=d), "{}") for m, d in rows],
+                              schemas.ARRIVALS).coalesce(1).write.parquet(f"{out}/landing/batch={i}")
+        unique = jobs.dedupe_arrivals(spark, f"{out}/landing/*", f"{out}/copies", f"{out}/checkpoint")
+    got = {r.message_id: (r.received_at - day).days for r in unique.collect()}
+    assert got == {"a": 1, "b": 30, "c": 2, "d": 3}

@@ -131,7 +131,7 @@ def with_successor_ranges(documents: DataFrame, ranges: int) -> DataFrame:
     keyed = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LOWEST_ID)).alias("order_id"), "doc_id", "text")
     ids = keyed.select(F.col("order_id").cast("double").alias("order_value"))
     cuts = ids.approxQuantile("order_value", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="order_value", outputCol="range_id")
     ranged = bucketizer.transform(keyed.withColumn("order_value", F.col("order_id").cast("double"))).drop("order_value")
     tops = sorted((r.range_id, r.top) for r in ranged.groupBy("range_id").agg(F.max("order_id").alias("top")).collect())

@@ -183,13 +183,17 @@ class Places:
 
 
 def plan_places(histogram: dict[int, int], capacity: int) -> Places:
-    """Places for all pieces, given how many there are of each length."""
+    """Places for all pieces, given how many there are of each length.
+
+    With few pieces, rounding can cost more than the program gains; then all are placed by best fit.
+    """
     lengths = np.array(sorted(histogram), np.int64)
     demand = np.array([histogram[x] for x in lengths.tolist()], np.int64)
     chosen = [(counts, int(uses)) for counts, uses in solve_configurations(lengths, demand, capacity) if uses >= 1]
     left = demand - sum((counts * uses for counts, uses in chosen), np.zeros(len(lengths), np.int64))
+    plans = [[*chosen, *best_fit(lengths, left, capacity)], list(best_fit(lengths, demand, capacity))]
     used, sequence, rows = np.zeros(len(lengths), np.int64), 0, []
-    for counts, uses in [*chosen, *best_fit(lengths, left, capacity)]:
+    for counts, uses in min(plans, key=lambda plan: sum(uses for _, uses in plan)):
         offset = 0
         for at in np.flatnonzero(counts):
             for _ in range(counts[at]):

@@ -220,6 +220,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
                                                   pa.array(nearest, pa.int64(), mask=nearest < 0), pa.array(similar)],
                                                  names=[*part.schema.names, "score", "predicted", "nearest_id", "similarity"])
 
-    added = {"held_out": held_out(3, 1), "score": F.lit(0.0), "predicted": F.lit(0), "nearest_id": F.lit(0).cast("bigint"), "similarity": F.lit(0.0)}
+    added = {"held_out": held_out(3, 1), "score": F.lit(0.0), "predicted": F.lit(0), "nearest_id": F.lit(None).cast("bigint"), "similarity": F.lit(0.0)}
     rows = documents.drop(*added).withColumn("held_out", added.pop("held_out"))
     return rows.mapInArrow(score, rows.withColumns(added).schema)

@@ -76,9 +76,11 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     named = owners.join(names, "document").select(F.col("doc_id").alias("owner_id"), F.col("text_sha256").alias("owner_sha"), "name")
     matched = F.col("doc_id").eqNullSafe(F.col("owner_id")) & (F.col("text_sha256") == F.col("owner_sha"))
-    members = rows.join(named, matched, "left").select("doc_id", "n_chars", "row_id", "text_sha256", "name")
+    # A row that shares its opening with none gets a number of its own, so such rows spread evenly.
+    members = rows.join(named, matched, "left").select(
+        "doc_id", "n_chars", "row_id", "text_sha256", F.coalesce("name", -1 - F.col("row_id")).alias("name"))
     order = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    groups = members.where("name is not null").groupBy("name").agg(F.min(order).alias("best"), F.count("*").alias("size"))
+    groups = members.where("name >= 0").groupBy("name").agg(F.min(order).alias("best"), F.count("*").alias("size"))
     return members.join(groups, "name", "left").select(
         "doc_id", F.when(F.col("size") > 1, F.col("best.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),

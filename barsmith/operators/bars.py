@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsmith.functions import is_missing, trading_day
 from barsmith.schemas import LATEST_BAR_COLUMNS
@@ -43,6 +44,17 @@ def cast_bars(df: DataFrame) -> DataFrame:
     return df.withColumns({k: v for k, v in casts.items() if k in df.columns})
 
 
+def cast_landed(df: DataFrame) -> DataFrame:
+    """Numbers that a feed wrote as text, typed leniently: what cannot be read becomes NULL.
+
+    A volume loses its decimal part. Columns that are numbers already stay as they are.
+    """
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    casts = {c: F.col(c).try_cast("double") for c in ("open", "high", "low", "close", "adj_close")}
+    casts["volume"] = F.col("volume").try_cast("decimal(38,6)").try_cast("long")
+    return df.withColumns({k: v for k, v in casts.items() if k in text})
+
+
 def with_trading_day(bars: DataFrame, column: str = "data_pregao") -> DataFrame:
     return bars.withColumn(column, trading_day("date"))
 

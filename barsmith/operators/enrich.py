@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import strip_exchange_suffix
@@ -32,3 +32,21 @@ def watchlist_coverage(watchlist: DataFrame, refined: DataFrame) -> DataFrame:
             .select("list_id", "symbol", "ticker",
                     F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
                     "first_date", "last_date"))
+
+
+def watchlist_index(watchlist: DataFrame, refined: DataFrame) -> DataFrame:
+    """Equal-weight index of each watchlist's daily returns, from 100.
+
+    A return is the change from the ticker's previous close. It counts on days after the ticker
+    joined the list, at its earliest entry if listed repeatedly.
+    """
+    members = (watchlist.groupBy("list_id", strip_exchange_suffix("symbol").alias("ticker"))
+               .agg(F.min("added_at").cast("date").alias("joined")))
+    before = F.lag("preco_fechamento").over(Window.partitionBy("ticker").orderBy("data_pregao"))
+    returns = refined.select("ticker", "data_pregao", (F.try_divide("preco_fechamento", before) - 1).alias("change"))
+    daily = (returns.where("change IS NOT NULL").join(members, "ticker").where("data_pregao > joined")
+             .groupBy("list_id", "data_pregao")
+             .agg(F.count("*").alias("members"), (F.avg("change") * 100).alias("mean_return_pct")))
+    so_far = Window.partitionBy("list_id").orderBy("data_pregao").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.product(1 + F.col("mean_return_pct") / 100).over(so_far) * 100
+    return daily.withColumn("index_level", level)

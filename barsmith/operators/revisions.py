@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.bars import keyed_bars, latest_bar_per_day
+from barsmith.operators.bars import VERSION_ORDER, keyed_bars, latest_bar_per_day
 from barsmith.operators.indicators import refine
 from barsmith.schemas import REFINED_COLUMNS
 
@@ -61,3 +61,21 @@ def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
                     F.col("b_media_movel_5d").alias("ma_before"),
                     F.col("a_media_movel_5d").alias("ma_after")))
 
+
+
+def version_history(bars: DataFrame) -> DataFrame:
+    """Each ticker-day's versions with the time from and until which they were the latest known.
+
+    Copies of one extraction are reduced to the best-ranked one before the shuffle. An extraction
+    starts a version when a price or the volume differs from the extraction before it.
+    """
+    prices = ["open", "high", "low", "close", "volume"]
+    best = (keyed_bars(bars).groupBy("ticker", "data_pregao", "data_extracao")
+            .agg(F.max(F.struct(*VERSION_ORDER[1:])).alias("best")))
+    values = F.struct(*[F.col(f"best.{c}").alias(c) for c in prices])
+    by_time = Window.partitionBy("ticker", "data_pregao").orderBy("data_extracao")
+    rows = best.select("ticker", "data_pregao", "data_extracao", values.alias("now"))
+    rows = rows.withColumn("before", F.lag("now").over(by_time))
+    return rows.where(~F.col("now").eqNullSafe(F.col("before"))).select(
+        "ticker", "data_pregao", F.row_number().over(by_time).cast("bigint").alias("version"), "now.*",
+        F.col("data_extracao").alias("valid_from"), F.lead("data_extracao").over(by_time).alias("valid_to"))

@@ -6,6 +6,8 @@ DEFAULT_TICKER = "QZIX11"
 AS_OF = "2025-12-31"
 EXTRACTED_AT = "2026-01-01 22:00:00"
 LOOKBACK_DAYS = 30
+# Run dates that a catch-up makes good, oldest first.
+MISSED_RUNS = ("2025-11-21", "2025-12-11", "2025-12-31")
 # Catalog names of the refined table.
 DATABASE = "barsmith"
 REFINED_TABLE = "refined_bars"

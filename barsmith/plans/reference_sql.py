@@ -66,6 +66,8 @@ QUERY_FOR_FILE = {
     "landed_and_revised_rows": "combine_batches",
     "stamped_listed_quotes": "ingest_quotes",
     "missing_sessions_by_ticker": "session_gaps",
+    "bar_versions": "bar_version_history",
+    "watchlist_levels": "watchlist_index",
 }
 # Queries whose output equals another statement's: the refined table read back.
 SAME_AS = {

@@ -10,6 +10,7 @@ from barsmith.plans.defaults import DATABASE, REFINED_TABLE
 from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import refined as refined_io
 from barsmith.sources import tables
+from barsmith.sources.raw import read_deliveries
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -21,6 +22,11 @@ def refined_bars(spark: SparkSession, root: str, partitions: int | None = None)
     return indicators.refine(latest_bars(spark, root), partitions=partitions)
 
 
+def refined_rows(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The rows of a registered refined table, or of the landed history without one."""
+    return refined_io.read_table(spark, table) if table else refined_bars(spark, root)
+
+
 def publish_refined(spark: SparkSession, refined: DataFrame, job: str,
                     keys: tuple[str, ...] = refined_io.REFINED_PARTITION_KEYS,
                     database: str = DATABASE, table: str | None = None) -> str:
@@ -61,6 +67,12 @@ def refine_bars(spark: SparkSession, root: str) -> DataFrame:
     return refined_io.read_table(spark, qualified)
 
 
+def refine_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Refine raw files as feeds wrote them below ``path``, then write and register the result."""
+    bars = bar_ops.latest_bar_per_day(read_deliveries(spark, path))
+    return refined_io.read_table(spark, publish_refined(spark, indicators.refine(bars), "refine_deliveries"))
+
+
 def register_refined_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the refined folder, then register it twice: the second run replaces the first."""
     apply_job_settings(spark)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.ingest import LOOKBACK_DAYS
 from barsmith.plans.defaults import AS_OF, DATABASE, EXTRACTED_AT
-from barsmith.schemas import INGESTED_BARS, MONTHLY_COLUMNS, MONTHLY_SUMMARY
+from barsmith.schemas import INGESTED_BARS
 from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import raw, tables
 from barsmith.sources.refined import read_table
 from barsmith.streaming import jobs
-from barsmith.streaming.upsert import as_latest_bars, read_state
 
 RUNS = 2
 
@@ -36,12 +35,22 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, qualified)
 
 
+def refresh_from_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications stream in; the refined table covers the raw partitions they announce."""
+    apply_job_settings(spark)
+    out = run_dir(spark, "refresh_from_notifications")
+    for _ in range(RUNS):
+        qualified = jobs.refresh_from_notifications(
+            spark, _landing(root, "arrivals"), tables.landed_bars(spark, root), out, DATABASE, "announced_bars")
+    return read_table(spark, qualified)
+
+
 def stream_apply_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Refined table built from the history, then revised bars applied as a stream."""
     apply_job_settings(spark)
     out = run_dir(spark, "stream_apply_revisions")
-    _, _, qualified = jobs.start_refined_table(spark, out, DATABASE, "streamed_revisions",
-                                               history=tables.landed_bars(spark, root))
+    qualified = jobs.start_refined_table(spark, out, DATABASE, "streamed_revisions",
+                                         history=tables.landed_bars(spark, root))
     for _ in range(RUNS):
         jobs.apply_revisions(spark, _landing(root, "revised_bars"), out, qualified)
     return read_table(spark, qualified)
@@ -51,16 +60,16 @@ def stream_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     apply_job_settings(spark)
     out = run_dir(spark, "stream_latest_bars")
     for _ in range(RUNS):
-        state = jobs.maintain_latest_bars(spark, _landing(root, "landed_bars"), out)
-    return as_latest_bars(read_state(spark, state))
+        latest = jobs.maintain_latest_bars(spark, _landing(root, "landed_bars"), out)
+    return latest
 
 
 def stream_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     apply_job_settings(spark)
     out = run_dir(spark, "stream_monthly_summary")
     for _ in range(RUNS):
-        path = jobs.maintain_monthly_summary(spark, _landing(root, "landed_bars"), out)
-    return spark.read.schema(MONTHLY_SUMMARY).parquet(path).fillna("", ["ticker"]).select(*MONTHLY_COLUMNS)
+        summary = jobs.maintain_monthly_summary(spark, _landing(root, "landed_bars"), out)
+    return summary
 
 
 def stream_ingest_quotes(spark: SparkSession, root: str, as_of: str = AS_OF,

@@ -99,8 +99,7 @@ REFINED_COLUMNS = REFINED_BARS.fieldNames()
 
 MONTHLY_COLUMNS = ["ticker", "ano_mes", "media_fechamento_mes", "maximo_mes", "minimo_mes",
                    "volume_total_mes", "qtd_pregoes_mes"]
-MONTHLY_SUMMARY = ("ticker string, ano_mes string, media_fechamento_mes double, maximo_mes double, "
-                   "minimo_mes double, volume_total_mes bigint, qtd_pregoes_mes bigint")
+MONTHLY_SUMMARY = T.StructType([REFINED_BARS[c] for c in MONTHLY_COLUMNS])
 
 # The 13 columns of the daily view and its CSV export, in export order.
 DAILY_VIEW = T.StructType([

@@ -11,10 +11,6 @@ from barsmith.session import write_parallelism
 
 # Default layout of the refined folder: one folder per trading day, then ticker.
 REFINED_PARTITION_KEYS = ("data_particao", "ticker")
-# Layout of incrementally maintained refined tables. A ticker is the unit of
-# recomputation, so a ticker folder can be replaced whole, and a day that
-# drops out of a ticker's history disappears with it.
-TICKER_PARTITION_KEYS = ("ticker",)
 
 
 def _clustered(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -36,32 +32,6 @@ def write_refined(df: DataFrame, path: str,
        .parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str,
-                       keys: tuple[str, ...] = TICKER_PARTITION_KEYS,
-                       touched: DataFrame | None = None) -> None:
-    """Replace only the partitions present in ``df``, keeping every other one.
-
-    ``touched`` names tickers whose folders must equal their rows in ``df`` even
-    when none is left; such a folder is replaced by an empty file. These are
-    tickers that lost their last valid bar, so there are few.
-    """
-    (_clustered(df, keys).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*keys)
-       .parquet(path))
-    if touched is not None:
-        _empty_lost_tickers(df, path, touched)
-
-
-def _empty_lost_tickers(df: DataFrame, path: str, touched: DataFrame) -> None:
-    spark = df.sparkSession
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    nothing = df.limit(0).drop("ticker").coalesce(1)
-    for (ticker,) in touched.join(df.select("ticker").distinct(), "ticker", "left_anti").collect():
-        folder = f"{path}/{names.getPartitionPathString('ticker', ticker)}"
-        nothing.write.mode("overwrite").parquet(folder)
-
-
 def read_refined(spark: SparkSession, path: str) -> DataFrame:
     """Read a refined folder with partition keys as strings, in refined column order."""
     return _with_empty_ticker(spark.read.schema(REFINED_BARS).parquet(path)).select(

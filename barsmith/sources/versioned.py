@@ -1,0 +1,90 @@
+"""Tables that are updated batch by batch, in fixed hash buckets of ticker.
+
+A batch writes the buckets it touches to a folder of its own, ``version=<n>/bucket=<b>``, and leaves
+all earlier folders as they are. A version counts once its write has committed; the newest one
+that holds a bucket has that bucket's rows. A batch that stops half-way therefore changes
+nothing, and repeating it gives the same table. Superseded folders stay until they are archived.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
+
+from barsmith.session import write_parallelism
+
+BUCKETS = 64
+
+
+class VersionedTable:
+    """Rows of ``schema`` with a ticker below ``path``; ``buckets`` must not change between runs."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = BUCKETS):
+        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
+
+    def bucket(self, ticker: str = "ticker") -> F.Column:
+        return F.pmod(F.xxhash64(ticker), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the tickers of ``rows``; never more than ``buckets`` numbers."""
+        return sorted(b for b, in rows.select(self.bucket()).distinct().collect())
+
+    def write(self, rows: DataFrame, version: int, touched: list[int]) -> None:
+        """Make ``rows`` the whole content of the touched buckets, also of those without rows."""
+        target = f"{self.path}/version={version}"
+        (rows.select(*self.schema.fieldNames(), self.bucket().alias("bucket"))
+         .repartition(min(write_parallelism(self.spark), self.buckets), "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .partitionBy("bucket").parquet(target))
+        fs, path = self._files(target)
+        for bucket in touched:
+            fs.mkdirs(path(f"{target}/bucket={bucket}"))
+        fs.create(path(f"{target}/_SUCCESS"), True).close()
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """Each bucket's current folder, or the one that was current before a version."""
+        fs, path = self._files(self.path)
+        committed = {self._numbers(s)[0] for s in fs.globStatus(path(f"{self.path}/version=*/_SUCCESS"))}
+        found = sorted(self._numbers(s) for s in fs.globStatus(path(f"{self.path}/version=*/bucket=*")))
+        return {bucket: f"{self.path}/version={version}/bucket={bucket}" for version, bucket in found
+                if version in committed and (before is None or version < before)}
+
+    def read(self, before: int | None = None, touched: list[int] | None = None) -> DataFrame:
+        """The current rows, or those before a version; only of the touched buckets if given."""
+        current = self.folders(before)
+        paths = [folder for bucket, folder in current.items() if touched is None or bucket in touched]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def register(self, database: str, table: str, database_location: str) -> str:
+        """Create the catalog table if absent and point each partition to its current folder."""
+        name = f"`{database}`.`{table}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}, bucket int) USING PARQUET PARTITIONED BY (bucket) LOCATION '{self.path}'")
+        self.switch(name, list(self.folders()))
+        return name
+
+    def switch(self, qualified: str, touched: list[int]) -> None:
+        """Let the catalog table read the newest version of the touched buckets."""
+        current = self.folders()
+        places = {b: f"PARTITION (bucket={b})" for b in touched}
+        if places:
+            added = " ".join(f"{place} LOCATION '{current[b]}'" for b, place in places.items())
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {added}")
+        for bucket, place in places.items():
+            self.spark.sql(f"ALTER TABLE {qualified} {place} SET LOCATION '{current[bucket]}'")
+        self.spark.catalog.refreshTable(qualified)
+
+    def _files(self, where: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return path(where).getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    @staticmethod
+    def _numbers(status) -> tuple[int, ...]:
+        return tuple(int(n) for n in re.findall(r"/(?:version|bucket)=(\d+)", status.getPath().toString()))

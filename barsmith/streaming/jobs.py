@@ -18,12 +18,10 @@ from pyspark.sql import types as T
 
 from barsmith.operators import arrivals as arrival_ops
 from barsmith.operators import indicators, ingest
-from barsmith.schemas import ARRIVALS, FEED_QUOTES, REFINED_BARS, REVISED_BARS
+from barsmith.schemas import ARRIVALS, FEED_QUOTES, MONTHLY_SUMMARY, REFINED_BARS, REVISED_BARS
 from barsmith.sources import raw
-from barsmith.sources.refined import (TICKER_PARTITION_KEYS, refresh_table, register_table,
-                                      replace_partitions)
-from barsmith.streaming.upsert import (as_latest_bars, create_state, keyed_with_priority,
-                                       upsert_latest)
+from barsmith.sources.versioned import VersionedTable
+from barsmith.streaming.upsert import as_latest_bars, state_table, upsert_latest
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -55,44 +53,38 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
 
 
 class RefinedRefresh:
-    """Keeps a ticker-partitioned refined table equal to a full rebuild of its inputs.
+    """Keeps a refined table equal to a full rebuild of its inputs.
 
-    Each micro-batch upserts its bars into the keyed latest-bar table, then
-    recomputes every indicator of the tickers it touched from their whole
-    history and replaces those tickers' refined folders. ``priority`` ranks
-    the stream's rows against rows already stored (revisions use 1 to replace
-    history whatever the extraction times).
+    Each micro-batch upserts its bars into the latest-bar state, then recomputes every indicator
+    of the buckets of tickers it touched from their whole history. ``priority`` ranks the
+    stream's rows against rows already stored (revisions use 1 to replace history whatever
+    the extraction times).
     """
 
-    def __init__(self, spark: SparkSession, state_path: str, refined_path: str,
-                 qualified_table: str, priority: int = 0):
-        self.spark, self.state_path, self.refined_path = spark, state_path, refined_path
+    def __init__(self, spark: SparkSession, out: str, qualified_table: str, priority: int = 0):
+        self.state, self.refined = state_table(spark, out), refined_table(spark, out)
         self.qualified_table, self.priority = qualified_table, priority
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_latest(self.spark, self.state_path, batch, self.priority)
-        refined = indicators.refine(as_latest_bars(merged))
-        replace_partitions(refined, self.refined_path, TICKER_PARTITION_KEYS,
-                           touched=merged.select("ticker").distinct())
-        refresh_table(self.spark, self.qualified_table)
+        version = batch_id + 1  # version 0 is the history that a table starts from
+        merged, touched = upsert_latest(self.state, batch, version, self.priority)
+        self.refined.write(indicators.refine(as_latest_bars(merged)), version, touched)
+        self.refined.switch(self.qualified_table, touched)
+
+
+def refined_table(spark: SparkSession, out: str) -> VersionedTable:
+    """The refined rows below the output folder of a job."""
+    return VersionedTable(spark, f"{out}/refined", REFINED_BARS)
 
 
 def start_refined_table(spark: SparkSession, out: str, database: str, table: str,
-                        history: DataFrame | None = None) -> tuple[str, str, str]:
-    """Create the keyed state and refined folders (from ``history`` when given) and register."""
-    state_path, refined_path = f"{out}/latest_bars", f"{out}/refined"
+                        history: DataFrame | None = None) -> str:
+    """Register the refined table below ``out``, first built from ``history`` when given."""
+    refined = refined_table(spark, out)
     if history is not None:
-        seeded = keyed_with_priority(history, 0).checkpoint(eager=True)
-        create_state(spark, state_path, seeded)
-        replace_partitions(indicators.refine(as_latest_bars(seeded)), refined_path,
-                           TICKER_PARTITION_KEYS)
-    else:
-        create_state(spark, state_path)
-        spark.createDataFrame([], REFINED_BARS).write.mode("overwrite") \
-            .partitionBy(*TICKER_PARTITION_KEYS).parquet(refined_path)
-    qualified = register_table(spark, database, table, refined_path, TICKER_PARTITION_KEYS,
-                               database_location=f"{out}/catalog")
-    return state_path, refined_path, qualified
+        merged, touched = upsert_latest(state_table(spark, out), history, 0)
+        refined.write(indicators.refine(as_latest_bars(merged)), 0, touched)
+    return refined.register(database, table, f"{out}/catalog")
 
 
 def refresh_on_arrival(spark: SparkSession, landing: str, out: str, database: str, table: str,
@@ -102,15 +94,32 @@ def refresh_on_arrival(spark: SparkSession, landing: str, out: str, database: st
     Safe to call again with the same ``out``: the checkpoint resumes after the
     files already consumed.
     """
-    state_path, refined_path = f"{out}/latest_bars", f"{out}/refined"
-    if _exists(spark, state_path):
-        qualified = register_table(spark, database, table, refined_path, TICKER_PARTITION_KEYS,
-                                   database_location=f"{out}/catalog")
-    else:
-        state_path, refined_path, qualified = start_refined_table(spark, out, database, table)
+    qualified = start_refined_table(spark, out, database, table)
     stream = file_stream(spark, landing, REVISED_BARS, max_files_per_trigger)
-    run_until_caught_up(stream, f"{out}/checkpoint",
-                        RefinedRefresh(spark, state_path, refined_path, qualified))
+    run_until_caught_up(stream, f"{out}/checkpoint", RefinedRefresh(spark, out, qualified))
+    return qualified
+
+
+def refresh_from_notifications(spark: SparkSession, notifications: str, raw_layer: DataFrame,
+                               out: str, database: str, table: str,
+                               max_files_per_trigger: int | None = None) -> str:
+    """Stream storage notifications; load the raw partitions they announce into a refined table.
+
+    ``raw_layer`` holds the raw bars with their partition keys. Notifications and records that
+    cannot be read are kept below ``<out>/malformed``, one folder per micro-batch.
+    """
+    qualified = start_refined_table(spark, out, database, table)
+    refresh = RefinedRefresh(spark, out, qualified)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        keys = arrival_ops.arrival_raw_keys(batch).checkpoint(eager=True)
+        (keys.where(F.col("status") == arrival_ops.MALFORMED)
+         .write.mode("overwrite").parquet(f"{out}/malformed/batch={batch_id}"))
+        announced = arrival_ops.changed_partitions(keys).select(*raw.RAW_PARTITION_KEYS)
+        refresh(raw_layer.join(announced, list(raw.RAW_PARTITION_KEYS), "left_semi"), batch_id)
+
+    run_until_caught_up(file_stream(spark, notifications, ARRIVALS, max_files_per_trigger),
+                        f"{out}/checkpoint", body)
     return qualified
 
 
@@ -119,41 +128,36 @@ def apply_revisions(spark: SparkSession, revisions: str, out: str, qualified: st
     """Stream revised bar files into a refined table started from a history."""
     stream = file_stream(spark, revisions, REVISED_BARS, max_files_per_trigger)
     run_until_caught_up(stream, f"{out}/checkpoint",
-                        RefinedRefresh(spark, f"{out}/latest_bars", f"{out}/refined",
-                                       qualified, priority=1))
+                        RefinedRefresh(spark, out, qualified, priority=1))
 
 
 def maintain_latest_bars(spark: SparkSession, landing: str, out: str,
-                         max_files_per_trigger: int | None = None) -> str:
-    """Upsert streamed raw bars into the keyed latest-bar table; returns its folder."""
-    state_path = f"{out}/latest_bars"
-    if not _exists(spark, state_path):
-        create_state(spark, state_path)
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert streamed raw bars into the latest-bar state; returns its rows."""
+    state = state_table(spark, out)
     stream = file_stream(spark, landing, REVISED_BARS, max_files_per_trigger)
     run_until_caught_up(stream, f"{out}/checkpoint",
-                        lambda batch, _: upsert_latest(spark, state_path, batch))
-    return state_path
+                        lambda batch, batch_id: upsert_latest(state, batch, batch_id + 1))
+    return as_latest_bars(state.read())
 
 
 def maintain_monthly_summary(spark: SparkSession, landing: str, out: str,
-                             max_files_per_trigger: int | None = None) -> str:
-    """Keep the monthly summary of streamed raw bars current; returns its folder.
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the monthly summary of streamed raw bars current; returns its rows.
 
-    Each batch recomputes the months of the tickers it touched from their
+    Each batch recomputes the months of the tickers in the buckets it touched from their
     latest versions, so a revision replaces the older version's contribution.
     """
-    state_path, summary_path = f"{out}/latest_bars", f"{out}/monthly"
-    if not _exists(spark, state_path):
-        create_state(spark, state_path)
+    state = state_table(spark, out)
+    summary = VersionedTable(spark, f"{out}/monthly", MONTHLY_SUMMARY)
 
-    def body(batch: DataFrame, _: int) -> None:
-        merged = upsert_latest(spark, state_path, batch)
-        replace_partitions(indicators.monthly_summary(as_latest_bars(merged)), summary_path,
-                           TICKER_PARTITION_KEYS, touched=merged.select("ticker").distinct())
+    def body(batch: DataFrame, batch_id: int) -> None:
+        merged, touched = upsert_latest(state, batch, batch_id + 1)
+        summary.write(indicators.monthly_summary(as_latest_bars(merged)), batch_id + 1, touched)
 
     run_until_caught_up(file_stream(spark, landing, REVISED_BARS, max_files_per_trigger),
                         f"{out}/checkpoint", body)
-    return summary_path
+    return summary.read()
 
 
 def ingest_feed(spark: SparkSession, feed: str, watchlist: DataFrame, raw_path: str,
@@ -190,9 +194,3 @@ def dedupe_arrivals(spark: SparkSession, notifications: str, sink_path: str, che
     run_until_caught_up(stream, checkpoint, sink_path=sink_path)
     return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

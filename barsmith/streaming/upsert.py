@@ -1,12 +1,9 @@
 """Keyed upsert of latest bars, the state behind the streaming refresh jobs.
 
-The keyed table holds one row per (ticker, trading day): the best-ranked
-version seen so far (its close may be unusable, so a newer bad version still
-hides an older good one). It is laid out by ticker. A micro-batch reads only
-the folders of the tickers it touches, merges them with its rows in one
-grouped ``max``, cuts the lineage with a reliable checkpoint, and replaces
-those folders. Replaying a batch gives the same table, so a batch retried
-after a failure is harmless.
+The state holds one row per (ticker, trading day): the best-ranked version seen so far (its close
+may be unusable, so a newer bad version still hides an older good one). A micro-batch reads only
+the buckets it touches, merges them with its rows in one grouped ``max`` and writes them as a
+new version, so a batch repeated after a failure is harmless.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import types as T
 
 from barsmith.operators.bars import keyed_bars, pick_latest
 from barsmith.schemas import LATEST_BAR_COLUMNS
-from barsmith.sources.refined import TICKER_PARTITION_KEYS, replace_partitions
+from barsmith.sources.versioned import VersionedTable
 
 KEYED_STATE = T.StructType([
     T.StructField("ticker", T.StringType()),
@@ -32,14 +29,9 @@ KEYED_STATE = T.StructType([
 ])
 
 
-def create_state(spark: SparkSession, path: str, rows: DataFrame | None = None) -> None:
-    """Create the keyed table, empty or holding ``rows`` (already keyed, with priority)."""
-    rows = rows if rows is not None else spark.createDataFrame([], KEYED_STATE)
-    replace_partitions(rows.select(*KEYED_STATE.fieldNames()), path, TICKER_PARTITION_KEYS)
-
-
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KEYED_STATE).parquet(path).select(*KEYED_STATE.fieldNames())
+def state_table(spark: SparkSession, out: str) -> VersionedTable:
+    """The state below the output folder of a job."""
+    return VersionedTable(spark, f"{out}/latest_bars", KEYED_STATE)
 
 
 def keyed_with_priority(bars: DataFrame, priority: int) -> DataFrame:
@@ -49,23 +41,15 @@ def keyed_with_priority(bars: DataFrame, priority: int) -> DataFrame:
     return latest.select(*KEYED_STATE.fieldNames())
 
 
-def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, priority: int = 0) -> DataFrame:
-    """Merge a batch of raw bars into the keyed table; return the touched tickers' new rows.
-
-    The returned rows are checkpointed, so they no longer depend on the
-    folders they replaced.
-    """
+def upsert_latest(state: VersionedTable, batch: DataFrame, version: int,
+                  priority: int = 0) -> tuple[DataFrame, list[int]]:
+    """Merge raw bars into the state as ``version``; return the touched buckets and their rows."""
     incoming = keyed_with_priority(batch, priority).checkpoint(eager=True)
-    # The touched tickers become a literal IN list so only their folders are
-    # listed and read (a semi join would scan every folder); the list is
-    # bounded by the ticker universe, not by the data volume.
-    touched = [r[0] for r in incoming.select("ticker").distinct().collect()]
-    current = read_state(spark, path).where(F.col("ticker").isin(touched))
-    merged = pick_latest(current.unionByName(incoming), priority=F.col("_priority"),
-                         keep_priority=True).select(*KEYED_STATE.fieldNames())
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, TICKER_PARTITION_KEYS)
-    return merged
+    touched = state.touched(incoming)
+    merged = pick_latest(state.read(before=version, touched=touched).unionByName(incoming),
+                         priority=F.col("_priority"), keep_priority=True)
+    state.write(merged, version, touched)
+    return state.read(touched=touched), touched
 
 
 def as_latest_bars(state: DataFrame) -> DataFrame:

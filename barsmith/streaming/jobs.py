@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from barsmith.operators import arrivals as arrival_ops
 from barsmith.operators import indicators, ingest
 from barsmith.schemas import ARRIVALS, FEED_QUOTES, MONTHLY_SUMMARY, REFINED_BARS, REVISED_BARS
+from barsmith.session import write_parallelism
 from barsmith.sources import raw
 from barsmith.sources.versioned import VersionedTable
 from barsmith.streaming.upsert import as_latest_bars, state_table, upsert_latest
@@ -171,6 +172,8 @@ def ingest_feed(spark: SparkSession, feed: str, watchlist: DataFrame, raw_path:
     quotes = file_stream(spark, feed, FEED_QUOTES, max_files_per_trigger)
     bars = ingest.ingest(quotes, watchlist, as_of, extracted_at, days)
     bars = bars.withColumns({f"{raw.KEY_COPY_PREFIX}{k}": F.col(k) for k in raw.RAW_PARTITION_KEYS})
+    # One task writes each folder, so a batch adds one file to it.
+    bars = bars.repartition(write_parallelism(spark), *raw.RAW_PARTITION_KEYS)
     run_until_caught_up(bars, checkpoint, sink_path=raw_path,
                         partition_by=raw.RAW_PARTITION_KEYS)
 

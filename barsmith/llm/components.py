@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and order-free checksum of a table of links."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "target").cast("decimal(38,0)"))).first())
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a target that has none of its own."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("links")),
+                                          F.struct(F.col("target").alias("end"), F.lit(0).alias("links")))).alias("x"))
+    counts = ends.groupBy("x.end").agg(F.sum("x.links").alias("links"), F.count("*").alias("times"))
+    return counts.where("links > 0 and times > 1").count() == 0
 
 
 def large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node around it."""
-    both = links.union(links.select("target", "node")).toDF("node", "target")
+    ways = F.array(F.struct("node", "target"), F.struct(F.col("target").alias("node"), F.col("node").alias("target")))
+    both = links.select(F.explode(ways).alias("way")).select("way.*")
     least = both.groupBy("node").agg(F.min("target").alias("least")).withColumn("least", F.least("node", "least"))
     return (both.where("target > node").join(least, "node")
             .select(F.col("target").alias("node"), F.col("least").alias("target")).distinct())
@@ -31,11 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns node and target, in any direction; repeated links and links of a node
     to itself do no harm. Nodes that are their own component are not returned. Each round is
-    checkpointed, and rounds end when the links no longer change.
+    checkpointed, and rounds end when each component is a star around its least node.
     """
-    links = links.where("node != target").select("node", "target").distinct().checkpoint()
-    before = None
-    while (now := _state(links)) != before:
-        before = now
+    links = (links.where("node != target").select(F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target"))
+             .distinct().checkpoint())
+    while not are_stars(links):
         links = small_star(large_star(links)).checkpoint()
     return links.select("node", F.col("target").alias("component"))

@@ -182,8 +182,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = 85, hasher: M
     crowded = banded.join(least, "band").select("band", "node", "target").checkpoint()
     direct = crowded.where("node != target").select("node", "target").distinct()
     links = confirmed_links(direct, signed, documents, hasher, percent).checkpoint()
-    links = links.union(remaining_links(crowded, connected_components(links), documents, hasher, percent))
-    components = connected_components(links.union(copies))
+    found = connected_components(links)
+    remaining = remaining_links(crowded, found, documents, hasher, percent)
+    components = connected_components(found.union(remaining).union(copies).toDF("node", "target"))
     own = F.coalesce("component", "node")
     return (signed.select("node", "n_shingles").join(components, "node", "left")
             .select(_id(F.col("node")).alias("doc_id"), "n_shingles", _id(own).alias("component_id"), (own == F.col("node")).alias("kept")))

@@ -3,13 +3,14 @@
 Markup is stripped so that every block becomes a line. Elements that never belong to an article
 (menus, footers, adverts, forms and so on) leave empty lines instead of their text. Text lengths are
 summed over a sliding window of lines: where the sum surges from nothing a stretch of text begins,
-and where it dives to nothing again the stretch ends. The article is what lies between.
+and where it dives to nothing again the stretch ends. High stretches are the article, wherever they
+stand. Low ones belong to it if they share its article element.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from barsmith.llm.text_arrays import text_slices
 
 WINDOW = 3
-#: A stretch outside any article element stays if its peak has this share of the highest one.
+#: A stretch is high if its peak has this share of the highest one.
 PEAK_SHARE = 0.2
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.DOTALL)
@@ -33,16 +34,24 @@ ROLES = re.compile(
     re.IGNORECASE)
 ARTICLE = frozenset(["article", "main"])
 
+Place = tuple[int, ...]
 
-def page_lines(html: str) -> Iterator[tuple[str, bool]]:
-    """(text, whether in an article element) of each block; left-out elements give empty lines."""
-    text, at, depth = [], 0, 0
+
+def page_lines(html: str) -> Iterator[tuple[str, Place]]:
+    """(text, place) of each block; left-out elements and edges of article elements give empty lines.
+
+    The place lists the open article elements by number, or else a negative number that changes with
+    each left-out element.
+    """
+    text, at = [], 0
+    inside: Place = ()
+    articles, frames = 0, 1
     skip, nested = "", 0
 
-    def line() -> tuple[str, bool]:
+    def line() -> tuple[str, Place]:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        return joined, depth > 0
+        return joined, inside or (-frames,)
 
     while True:
         tag = TAG.search(html, at)
@@ -68,14 +77,17 @@ def page_lines(html: str) -> Iterator[tuple[str, bool]]:
             text.append(" ")
         elif name not in INLINE:
             yield line()
-        if closing:
-            depth -= name in ARTICLE and depth > 0
-        elif name not in EMPTY and (name in SKIPPED or name == "header" and not depth or name not in ("html", "body", *ARTICLE) and ROLES.search(tag[3])):
-            yield line()
-            yield from [("", depth > 0)] * WINDOW
-            skip, nested = name, 1
-        else:
-            depth += name in ARTICLE
+        if name in ARTICLE:
+            yield from [("", inside)] * WINDOW
+            articles += not closing
+            inside = inside[:-1] if closing else (*inside, articles)
+        elif not closing and name not in EMPTY:
+            role = None if name in ("html", "body") else ROLES.search(tag[3])
+            if name in SKIPPED or name == "header" and not inside or role:
+                yield line()
+                yield from [("", inside)] * WINDOW
+                frames += 1
+                skip, nested = name, 1
     yield line()
 
 
@@ -94,19 +106,18 @@ def stretches(lengths: list[int], window: int = WINDOW) -> Iterator[tuple[int, i
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, with an empty line between them; empty if none."""
-    lines = list(page_lines(html or ""))
-    in_article = any(inside and text for text, inside in lines)
-    # Empty blocks are markup inside a text, not its end; only left-out elements separate.
-    kept = [(text, inside) for text, inside in _without_single_gaps(lines) if inside or not in_article]
-    found = list(stretches([len(text) for text, _ in kept]))
-    highest = max((peak for *_, peak in found), default=0)
-    least = 0 if in_article else PEAK_SHARE * highest
-    return "\n\n".join(text for start, end, peak in found if peak >= least for text, _ in kept[start:end] if text)
+    # Empty blocks are markup inside a text, not its end; only longer gaps separate.
+    lines = list(_without_single_gaps(page_lines(html or "")))
+    found = list(stretches([len(text) for text, _ in lines]))
+    least = PEAK_SHARE * max((peak for *_, peak in found), default=0)
+    # What surrounds a high stretch in the same article element, or in one around that, belongs to it.
+    places = {place[:n] for start, _, peak in found if peak >= least for place in [lines[start][1]] for n in range(1, len(place) + 1)}
+    return "\n\n".join(text for start, end, _ in found if lines[start][1] in places for text, _ in lines[start:end] if text)
 
 
-def _without_single_gaps(lines: list[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
+def _without_single_gaps(lines: Iterable[tuple[str, Place]]) -> Iterator[tuple[str, Place]]:
     """Keep runs of empty lines only where they are as long as the window."""
-    gap: list[tuple[str, bool]] = []
+    gap: list[tuple[str, Place]] = []
     for line in lines:
         if line[0]:
             if len(gap) >= WINDOW:

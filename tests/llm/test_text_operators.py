@@ -83,6 +83,15 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_main_text_outside_article_elements():
+    story = [f"<p>{prose(i, 40)}</p>" for i in range(4)]
+    teasers = "".join(f"<article><h3>{prose(i, 3)}</h3></article>" for i in range(5, 8))
+    page = f"<nav>Menu</nav><div>{''.join(story)}</div>{teasers}<footer>x</footer>"
+    assert html_text.main_text(page) == "\n\n".join(prose(i, 40) for i in range(4))
+    titled = f"<main><h1>Title</h1><article>{''.join(story)}<aside>x</aside><p>End.</p></article></main><p>Imprint</p>"
+    assert html_text.main_text(titled) == "\n\n".join(["Title", *(prose(i, 40) for i in range(4)), "End."])
+
+
 def test_secrets_in_code_points(spark):
     # Made-up credentials.
     texts = {1: 'é Password: "abc123" x', 2: "AKIA" + "Q" * 16 + " é " + "0f" * 12, 3: None, 4: "token = ab", 5: "x ZmFrZTEyMzQ1Njc4OTB9KzQyL3h5eg9Qw7 y"}

@@ -4,7 +4,8 @@ Markup is stripped so that every block becomes a line. Elements that never belon
 (menus, footers, adverts, forms and so on) leave empty lines instead of their text. Text lengths are
 summed over a sliding window of lines: where the sum surges from nothing a stretch of text begins,
 and where it dives to nothing again the stretch ends. High stretches are the article, wherever they
-stand. Low ones belong to it if they share its article element.
+stand. Low ones belong to it if they share its place on the page: an advert interrupts an article,
+but a menu, a footer or the edge of an article element ends it.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 RAW = frozenset("script style title textarea iframe noembed noframes".split())
 SKIPPED = frozenset("head nav footer aside form button select menu dialog noscript template svg canvas object audio video".split())
 ROLES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|"""
+    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|"""
     r"""comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|complementary|contentinfo|newsletter|share|social|related)(?![a-z])""",
     re.IGNORECASE)
 ARTICLE = frozenset(["article", "main"])
+#: Left-out elements that frame a text; others interrupt it.
+FRAME = re.compile("head|nav|menu|foot|breadcrumb|contentinfo", re.IGNORECASE)
 
 Place = tuple[int, ...]
 
@@ -41,7 +44,7 @@ def page_lines(html: str) -> Iterator[tuple[str, Place]]:
     """(text, place) of each block; left-out elements and edges of article elements give empty lines.
 
     The place lists the open article elements by number, or else a negative number that changes with
-    each left-out element.
+    each framing element.
     """
     text, at = [], 0
     inside: Place = ()
@@ -86,7 +89,7 @@ def page_lines(html: str) -> Iterator[tuple[str, Place]]:
             if name in SKIPPED or name == "header" and not inside or role:
                 yield line()
                 yield from [("", inside)] * WINDOW
-                frames += 1
+                frames += bool(FRAME.match(name) or role and FRAME.match(role[1]))
                 skip, nested = name, 1
     yield line()
 

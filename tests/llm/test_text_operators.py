@@ -92,6 +92,12 @@ def test_main_text_outside_article_elements():
     assert html_text.main_text(titled) == "\n\n".join(["Title", *(prose(i, 40) for i in range(4)), "End."])
 
 
+def test_short_paragraphs_beside_adverts_stay():
+    body = "".join(f"<p>{prose(i, 80)}</p>" for i in range(4))
+    page = f"<p>Site</p><nav>Menu</nav><p>Intro.</p><form>Sign up</form>{body}<div class='ad'>Buy</div><p>The end.</p><footer>x</footer><p>Imprint</p>"
+    assert html_text.main_text(page).split("\n\n") == ["Intro.", *(prose(i, 80) for i in range(4)), "The end."]
+
+
 def test_secrets_in_code_points(spark):
     # Made-up credentials.
     texts = {1: 'é Password: "abc123" x', 2: "AKIA" + "Q" * 16 + " é " + "0f" * 12, 3: None, 4: "token = ab", 5: "x ZmFrZTEyMzQ1Njc4OTB9KzQyL3h5eg9Qw7 y"}

@@ -24,7 +24,9 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
-TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
+#: '=' is padding at the end of a token; before a value it separates a name from it.
+TOKEN = re.compile(rb"[A-Za-z0-9+/_-]{14,}+(?:=+(?![A-Za-z0-9+/_=-]))?")
+MIN_LENGTH = 20  # with padding
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABETS = {  # what characters suggest, narrowest first
@@ -90,7 +92,7 @@ def tested_tokens(data: bytes, known: list[Span]) -> Iterator[tuple[int, int, in
     """(start, end, length class, step of the p-value) of each token outside the known spans."""
     for m in TOKEN.finditer(data):
         start, end = m.span()
-        if any(a < end and start < b for _, a, b in known):
+        if end - start < MIN_LENGTH or any(a < end and start < b for _, a, b in known):
             continue
         alphabet = infer_encoding(m[0])
         if alphabet and (end - start) * math.log2(len(alphabet)) >= MIN_BITS:

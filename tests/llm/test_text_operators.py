@@ -98,6 +98,14 @@ def test_short_paragraphs_beside_adverts_stay():
     assert html_text.main_text(page).split("\n\n") == ["Intro.", *(prose(i, 80) for i in range(4)), "The end."]
 
 
+def test_values_after_a_name_are_tested_by_themselves(spark):
+    # Made-up credentials, and a ruled line.
+    value = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    texts = {1: f"AWS_SECRET_ACCESS_KEY={value}", 2: "K=ZmFrZTEyMzQ1Njc4OTB9Kz==\n", 3: "=" * 40}
+    got = {r.doc_id: r.spans for r in secrets.scan_secrets(frame(spark, texts)).collect()}
+    assert got == {1: "random:22:62", 2: "random:2:26", 3: ""}
+
+
 def test_secrets_in_code_points(spark):
     # Made-up credentials.
     texts = {1: 'é Password: "abc123" x', 2: "AKIA" + "Q" * 16 + " é " + "0f" * 12, 3: None, 4: "token = ab", 5: "x ZmFrZTEyMzQ1Njc4OTB9KzQyL3h5eg9Qw7 y"}

@@ -145,6 +145,20 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert quality.score_quality(documents, labels.limit(0)).where("score = 0.5").count() == len(texts)
 
 
+def test_whole_texts_find_toxic_wording_and_the_nearest_example(spark):
+    # Made-up words: toxic texts hold twelve of the first kind, clean ones two.
+    def text(k):
+        draw = random.Random(k)
+        return " ".join([*(f"rude{x}" for x in draw.sample(range(30), 12 if k % 4 == 0 else 2)), *(f"plain{x}" for x in draw.sample(range(300), 30))])
+
+    texts = {k: text(k) for k in range(400)} | {1000: text(7) + " more", 1001: text(8) + " more", 1002: "unheard of", 1003: None}
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id bigint, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(frame(spark, texts), labels).collect()}
+    assert np.mean([got[k].predicted for k in range(0, 400, 4) if got[k].held_out]) > 0.97
+    assert [got[k].nearest_id for k in (1000, 1001, 1002, 1003)] == [7, 8, None, None]
+    assert 0.8 < got[1000].similarity < 1 and got[1002].similarity == 0
+
+
 def test_nearest_examples_equal_a_full_search():
     draw, terms = np.random.default_rng(3), 40
     vectors = []

@@ -23,7 +23,6 @@ from barsmith.llm.text_arrays import IS_SPACE, hash_words, text_slices, utf8_byt
 
 MOST_EXAMPLES = 6000
 #: Lines of one training document that the fit looks at; scoring always reads all lines.
-MOST_TRAINING_LINES = 48
 KINDS = 9
 
 
@@ -151,10 +150,6 @@ def train_field(lines: Lines, labels: np.ndarray, rounds: int = 3) -> LineField:
     return field
 
 
-def _training_lines(texts: pa.Array) -> pa.Array:
-    return pa.array(["\n".join((text or "").split("\n", MOST_TRAINING_LINES)[:MOST_TRAINING_LINES]) for text in texts.to_pylist()], pa.large_string())
-
-
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """(doc_id, held_out, text, score, predicted): how likely each whole text has good quality.
 
@@ -167,7 +162,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                lines = line_features(_training_lines(part.column("text")))
+                lines = line_features(part.column("text"))
                 cuts = list(zip(lines.first, lines.first[1:], strict=False))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("label"), pa.array([lines.features[a:b].astype(np.float32).tobytes() for a, b in cuts], pa.binary()),

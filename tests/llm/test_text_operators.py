@@ -145,6 +145,17 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert quality.score_quality(documents, labels.limit(0)).where("score = 0.5").count() == len(texts)
 
 
+def test_quality_learns_from_late_lines(spark):
+    # Made-up junk follows sixty good lines in every third text.
+    def text(k):
+        good = [prose(100 * k + i, 8) + "." for i in range(60)]
+        return "\n".join(good + [x.upper().replace(" ", "!! ") for x in good] * (k % 3 == 0))
+
+    labels = spark.createDataFrame([(k, int(k % 3 != 0)) for k in range(150)], "doc_id bigint, quality int")
+    got = [r for r in quality.score_quality(frame(spark, {k: text(k) for k in range(150)}), labels).collect() if r.held_out]
+    assert np.mean([r.predicted == (r.doc_id % 3 != 0) for r in got]) > 0.97
+
+
 def test_whole_texts_find_toxic_wording_and_the_nearest_example(spark):
     # Made-up words: toxic texts hold twelve of the first kind, clean ones two.
     def text(k):

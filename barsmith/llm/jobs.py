@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barsmith.llm import fingerprints
+from barsmith.llm.byte_pairs import Vocabulary, encode_documents
 from barsmith.llm.exact_duplicates import exact_duplicate_groups
 from barsmith.llm.html_text import extract_pages
+from barsmith.llm.importance import draw_like
 from barsmith.llm.line_duplicates import drop_repeated_lines
 from barsmith.llm.mixing import mix_documents
 from barsmith.llm.near_duplicates import near_duplicate_components
@@ -72,3 +74,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document."""
     return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels")).drop("text")
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as digests."""
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_documents(read_table(spark, root, "documents"), vocabulary)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256",
+                          F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution of words, and the 5 % drawn by it."""
+    return draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

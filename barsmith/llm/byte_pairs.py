@@ -86,8 +86,13 @@ def _fold(merges: Column, ids: Column) -> Column:
                 _bound(F.array_position(found, least).cast("int"), lambda at: _join(ids, at, least)).alias("ids"),
                 F.lit(False).alias("done"))))))
 
+    def steps(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(F.aggregate(rounds, state, step))
+
+    # As many steps as ids, in two levels: each step copies its state, also after the last merge.
+    rounds = F.sequence(F.lit(1), F.ceil(F.sqrt(F.size(ids).cast("double"))).cast("int"))
     start = F.struct(ids.alias("ids"), (F.size(ids) < 2).alias("done"))
-    return F.aggregate(ids, start, step)["ids"]
+    return F.aggregate(rounds, start, steps)["ids"]
 
 
 def _join(ids: Column, at: Column, piece: Column) -> Column:

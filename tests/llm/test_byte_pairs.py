@@ -27,7 +27,7 @@ def odd_texts():
     letters = "aàbcdeéß  \n\t  '0123٣.,-—!漢字かなжщ🎉‍\x00\x85"
     noise = ["".join(draw.choices(letters, k=draw.randint(1, 300))) for _ in range(150)]
     words = [" ".join("".join(draw.choices("etaoinshr", k=draw.randint(1, 14))) for _ in range(200)) for _ in range(20)]
-    return [None, "", " ", "\n\n  x", "I'll we've DON'T don't", "a" * 20_000, "=" * 5_001, "".join(draw.choices("etaoinshrdlu", k=700)),
+    return [None, "", " ", "\n\n  x", "I'll we've DON'T don't", "a" * 200_000, "=" * 5_001, "".join(draw.choices("etaoinshrdlu", k=700)),
             "<|endoftext|>", *noise, *words, words[0]]
 
 

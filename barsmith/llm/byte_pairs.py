@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 1 << 20
 KNOWN_WORD_CHARS = 64  # longer words stay out of the broadcast table, which bounds its size
-MERGE_BUCKETS = 1 << 14
+MERGE_BUCKETS = 32_749
 LONG_WORD = 256  # ids; in longer words all places of a merge are joined at once
-KEY = 1 << 16
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,31 +38,35 @@ class Vocabulary:
     """A rank file as literals: the merges of neighbouring ids, and the bytes of each id.
 
     Every piece of more than one byte must come from a merge of two others with lower ranks, as in
-    vocabularies that were trained, and there may be no more than 65,535 of them.
+    vocabularies that were trained, and there may be no more than 65,534 of them.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        # Per bucket: NULL, then a key and the merged id in turn, so what follows a missing key is NULL.
+        # Pieces are numbered from 1 here, and the key of two is a 32-bit integer above all numbers or below 0.
+        # Per bucket: NULL, then a key and the merged number in turn, so what follows a missing key is NULL.
         merges: list[list[int | None]] = [[None] for _ in range(MERGE_BUCKETS)]
         for piece, rank in ranks.items():
             for cut in range(1, len(piece)):
                 left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
                 if left is not None and right is not None:
-                    merges[(31 * left + right) % MERGE_BUCKETS] += [(left + 1) * KEY + right, rank]
+                    key = left + 1 << 16 | right + 1
+                    key -= (key >> 31) << 32
+                    merges[key % MERGE_BUCKETS] += [key, rank + 1]
         pieces = [""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece.decode("latin-1")
-        self._merges = F.from_json(F.lit(json.dumps(merges)), "array<array<bigint>>")
-        self._bytes = F.from_json(F.lit(json.dumps([ranks[bytes([i])] for i in range(256)])), "array<bigint>")
+        self._merges = F.from_json(F.lit(json.dumps(merges)), "array<array<int>>")
+        self._bytes = F.from_json(F.lit(json.dumps([ranks[bytes([i])] + 1 for i in range(256)])), "array<int>")
         self._pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
 
     def encode(self, word: Column) -> Column:
         """Token ids of one word."""
         characters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-        ids = F.transform(characters, lambda c: F.get(self._bytes, F.ascii(c)))
-        return _bound(self._merges, lambda merges: _bound(ids, lambda start: _fold(merges, start))).cast("array<int>")
+        numbers = F.transform(characters, lambda c: F.get(self._bytes, F.ascii(c)))
+        merged = _bound(self._merges, lambda merges: _bound(numbers, lambda start: _fold(merges, start)))
+        return F.transform(merged, lambda number: number - 1)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of token ids: their pieces one after another."""
@@ -75,8 +78,9 @@ def _fold(merges: Column, ids: Column) -> Column:
     """Merge neighbours of the least rank, at most once per id, until no merge is known."""
 
     def merged(left: Column, right: Column) -> Column:
-        bucket = F.get(merges, (31 * left + right) % MERGE_BUCKETS)
-        return F.get(bucket, F.array_position(bucket, (left + 1) * KEY + right).cast("int"))
+        key = F.shiftleft(left, 16).bitwiseOR(right)
+        bucket = F.get(merges, F.pmod(key, F.lit(MERGE_BUCKETS)))
+        return F.get(bucket, F.array_position(bucket, key).cast("int"))
 
     def step(state: Column, _: Column) -> Column:
         ids = state["ids"]
@@ -102,7 +106,7 @@ def _join(ids: Column, at: Column, piece: Column) -> Column:
     apart = F.format_string("<%d><%d>", F.get(ids, at - 1), F.get(ids, at))
     everywhere = F.replace(marked, apart, F.format_string("<%d>", piece))
     return F.when(F.size(ids) < LONG_WORD, once).otherwise(
-        F.split(F.substring(everywhere, F.lit(2), F.length(everywhere) - 2), "><").cast("array<bigint>"))
+        F.split(F.substring(everywhere, F.lit(2), F.length(everywhere) - 2), "><").cast("array<int>"))
 
 
 def split_words(text: str = "text") -> Column:

@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 
 from barsmith.operators import arrivals as arrival_ops
 from barsmith.operators import indicators, ingest
-from barsmith.schemas import ARRIVALS, FEED_QUOTES, MONTHLY_SUMMARY, REFINED_BARS, REVISED_BARS
+from barsmith.schemas import (ARRIVALS, FEED_QUOTES, LATEST_BAR_COLUMNS, MONTHLY_SUMMARY, REFINED_BARS,
+                              REVISED_BARS)
 from barsmith.session import write_parallelism
 from barsmith.sources import raw
-from barsmith.sources.versioned import VersionedTable
-from barsmith.streaming.upsert import as_latest_bars, state_table, upsert_latest
+from barsmith.sources.batches import BucketTable
+from barsmith.streaming.upsert import latest_of, open_state, upsert_latest
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -56,26 +57,25 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
 class RefinedRefresh:
     """Keeps a refined table equal to a full rebuild of its inputs.
 
-    Each micro-batch upserts its bars into the latest-bar state, then recomputes every indicator
-    of the buckets of tickers it touched from their whole history. ``priority`` ranks the
-    stream's rows against rows already stored (revisions use 1 to replace history whatever
-    the extraction times).
+    Each micro-batch is added to the log of latest bars, then every indicator of the buckets of
+    tickers it touched is recomputed from their whole history. ``priority`` ranks the stream's
+    rows against rows already stored (revisions use 1 to replace history whatever the extraction
+    times). A batch that stops half-way can be repeated.
     """
 
     def __init__(self, spark: SparkSession, out: str, qualified_table: str, priority: int = 0):
-        self.state, self.refined = state_table(spark, out), refined_table(spark, out)
+        self.state, self.refined = open_state(spark, out), refined_table(spark, out)
         self.qualified_table, self.priority = qualified_table, priority
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1  # version 0 is the history that a table starts from
-        merged, touched = upsert_latest(self.state, batch, version, self.priority)
-        self.refined.write(indicators.refine(as_latest_bars(merged)), version, touched)
-        self.refined.switch(self.qualified_table, touched)
+        touched = upsert_latest(self.state, batch, f"{self.priority}-{batch_id}", self.priority)
+        self.refined.replace(indicators.refine(touched.latest), touched.may_be_empty)
+        self.refined.refresh(self.qualified_table)
 
 
-def refined_table(spark: SparkSession, out: str) -> VersionedTable:
+def refined_table(spark: SparkSession, out: str) -> BucketTable:
     """The refined rows below the output folder of a job."""
-    return VersionedTable(spark, f"{out}/refined", REFINED_BARS)
+    return BucketTable(spark, f"{out}/refined", REFINED_BARS)
 
 
 def start_refined_table(spark: SparkSession, out: str, database: str, table: str,
@@ -83,8 +83,7 @@ def start_refined_table(spark: SparkSession, out: str, database: str, table: str
     """Register the refined table below ``out``, first built from ``history`` when given."""
     refined = refined_table(spark, out)
     if history is not None:
-        merged, touched = upsert_latest(state_table(spark, out), history, 0)
-        refined.write(indicators.refine(as_latest_bars(merged)), 0, touched)
+        refined.replace(indicators.refine(upsert_latest(open_state(spark, out), history, "history").latest), [])
     return refined.register(database, table, f"{out}/catalog")
 
 
@@ -134,12 +133,12 @@ def apply_revisions(spark: SparkSession, revisions: str, out: str, qualified: st
 
 def maintain_latest_bars(spark: SparkSession, landing: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert streamed raw bars into the latest-bar state; returns its rows."""
-    state = state_table(spark, out)
+    """Keep the latest version of every ticker-day of streamed raw bars; returns those rows."""
+    state = open_state(spark, out)
     stream = file_stream(spark, landing, REVISED_BARS, max_files_per_trigger)
     run_until_caught_up(stream, f"{out}/checkpoint",
-                        lambda batch, batch_id: upsert_latest(state, batch, batch_id + 1))
-    return as_latest_bars(state.read())
+                        lambda batch, batch_id: upsert_latest(state, batch, str(batch_id)))
+    return latest_of(state.read()).select(*LATEST_BAR_COLUMNS)
 
 
 def maintain_monthly_summary(spark: SparkSession, landing: str, out: str,
@@ -149,12 +148,12 @@ def maintain_monthly_summary(spark: SparkSession, landing: str, out: str,
     Each batch recomputes the months of the tickers in the buckets it touched from their
     latest versions, so a revision replaces the older version's contribution.
     """
-    state = state_table(spark, out)
-    summary = VersionedTable(spark, f"{out}/monthly", MONTHLY_SUMMARY)
+    state, summary = open_state(spark, out), BucketTable(spark, f"{out}/monthly", MONTHLY_SUMMARY)
+    summary.replace(spark.createDataFrame([], MONTHLY_SUMMARY), [])
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        merged, touched = upsert_latest(state, batch, batch_id + 1)
-        summary.write(indicators.monthly_summary(as_latest_bars(merged)), batch_id + 1, touched)
+        touched = upsert_latest(state, batch, str(batch_id))
+        summary.replace(indicators.monthly_summary(touched.latest), touched.may_be_empty)
 
     run_until_caught_up(file_stream(spark, landing, REVISED_BARS, max_files_per_trigger),
                         f"{out}/checkpoint", body)

@@ -1,20 +1,22 @@
-"""Keyed upsert of latest bars, the state behind the streaming refresh jobs.
+"""Latest bars over all batches, the state behind the streaming refresh jobs.
 
-The state holds one row per (ticker, trading day): the best-ranked version seen so far (its close
-may be unusable, so a newer bad version still hides an older good one). A micro-batch reads only
-the buckets it touches, merges them with its rows in one grouped ``max`` and writes them as a
-new version, so a batch repeated after a failure is harmless.
+Each batch is reduced to its best-ranked version per (ticker, trading day) and appended to a log. The
+state of a bucket is the best-ranked version over all batches, whatever order they came in. A version
+with an unusable close stays in the log, so that it still hides an older good one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.functions import is_missing
 from barsmith.operators.bars import keyed_bars, pick_latest
 from barsmith.schemas import LATEST_BAR_COLUMNS
-from barsmith.sources.versioned import VersionedTable
+from barsmith.sources.batches import BatchLog
 
 KEYED_STATE = T.StructType([
     T.StructField("ticker", T.StringType()),
@@ -29,28 +31,32 @@ KEYED_STATE = T.StructType([
 ])
 
 
-def state_table(spark: SparkSession, out: str) -> VersionedTable:
-    """The state below the output folder of a job."""
-    return VersionedTable(spark, f"{out}/latest_bars", KEYED_STATE)
+def open_state(spark: SparkSession, out: str) -> BatchLog:
+    """The log below the output folder of a job, created if absent and merged if long."""
+    log = BatchLog(spark, f"{out}/latest_bars", KEYED_STATE)
+    log.clear("start")
+    log.merge(latest_of)
+    return log
+
 
+def latest_of(rows: DataFrame) -> DataFrame:
+    """The best-ranked version per (ticker, trading day) of reduced batches."""
+    return pick_latest(rows, priority=F.col("_priority"), keep_priority=True)
 
-def keyed_with_priority(bars: DataFrame, priority: int) -> DataFrame:
-    """Latest version per ticker-day of a batch, tagged with its priority."""
-    latest = pick_latest(keyed_bars(bars).withColumn("_priority", F.lit(priority)),
-                         priority=F.col("_priority"), keep_priority=True)
-    return latest.select(*KEYED_STATE.fieldNames())
 
+@dataclass(frozen=True)
+class Touched:
+    """Latest bars of the buckets that a batch touched, and which of those may have lost bars."""
 
-def upsert_latest(state: VersionedTable, batch: DataFrame, version: int,
-                  priority: int = 0) -> tuple[DataFrame, list[int]]:
-    """Merge raw bars into the state as ``version``; return the touched buckets and their rows."""
-    incoming = keyed_with_priority(batch, priority).checkpoint(eager=True)
-    touched = state.touched(incoming)
-    merged = pick_latest(state.read(before=version, touched=touched).unionByName(incoming),
-                         priority=F.col("_priority"), keep_priority=True)
-    state.write(merged, version, touched)
-    return state.read(touched=touched), touched
+    latest: DataFrame
+    may_be_empty: list[int]
 
 
-def as_latest_bars(state: DataFrame) -> DataFrame:
-    return state.select(*LATEST_BAR_COLUMNS)
+def upsert_latest(log: BatchLog, bars: DataFrame, batch: str, priority: int = 0) -> Touched:
+    """Add a batch of raw bars to the log and return the state of the buckets it touched."""
+    log.put(latest_of(keyed_bars(bars).withColumn("_priority", F.lit(priority))), batch)
+    added = log.read().where(F.col("batch") == batch)
+    lost = F.bool_or(is_missing("close"))
+    touched = {bucket: hides for bucket, hides in added.groupBy("bucket").agg(lost).collect()}
+    latest = latest_of(log.read(list(touched))).select(*LATEST_BAR_COLUMNS)
+    return Touched(latest, [bucket for bucket, hides in touched.items() if hides])

@@ -7,7 +7,7 @@ from barsmith.operators import bars, indicators
 from barsmith.session import run_dir
 from barsmith.sources.refined import read_table
 from barsmith.streaming import jobs
-from barsmith.streaming.upsert import state_table, upsert_latest
+from barsmith.streaming.upsert import latest_of, open_state, upsert_latest
 
 
 def bar_rows(spark, rows, with_dividends=True):
@@ -56,28 +56,32 @@ def test_ticker_that_loses_its_only_valid_bar_disappears(spark):
         assert left == ({"0005"} if i else {"0005", "0700"})
 
 
-def test_batch_that_stops_before_its_switch_changes_nothing_and_can_be_repeated(spark):
+def test_batch_that_stops_half_way_can_be_repeated(spark):
     out = run_dir(spark, "stream_stop")
     # Made-up bars: a history and one later revision.
     history = [("2024-01-02", 1.0, 2.0, 1.0, 1.5, 10, "AAA1", "2024-01-02 22:00:00")]
     revision = [("2024-01-02", 1.0, 2.0, 1.0, 1.9, 10, "AAA1", "2024-01-03 22:00:00")]
     table = jobs.start_refined_table(spark, out, "stream_stop", "bars", bar_rows(spark, history))
-    upsert_latest(state_table(spark, out), bar_rows(spark, revision), 1)  # stops here
+    upsert_latest(open_state(spark, out), bar_rows(spark, revision), "0-0")  # stops here
     assert [r.preco_fechamento for r in read_table(spark, table).collect()] == [1.5]
     for _ in range(2):
         jobs.RefinedRefresh(spark, out, table)(bar_rows(spark, revision), 0)
         assert [r.preco_fechamento for r in read_table(spark, table).collect()] == [1.9]
 
 
-def test_uncommitted_version_is_not_read(spark):
-    out = run_dir(spark, "versions")
-    table = state_table(spark, out)
-    # Made-up bars; the second write leaves files but no commit.
-    bars = [("2024-01-02", 1.0, 2.0, 1.0, 1.5, 10, "AAA1", "2024-01-02 22:00:00")]
-    upsert_latest(table, bar_rows(spark, bars), 0)
-    bucket = table.touched(bar_rows(spark, bars))[0]
-    spark.createDataFrame([], table.schema).write.parquet(f"{table.path}/version=1/bucket={bucket}")
-    assert table.read().count() == 1
+def test_log_grows_by_its_batches_and_merges_without_loss(spark):
+    out = run_dir(spark, "batch_log")
+    log = open_state(spark, out)
+    # Made-up bars of three tickers; each batch brings one ticker's next day.
+    for i in range(6):
+        upsert_latest(log, bar_rows(spark, [(f"2024-01-0{i + 2}", 1.0, 2.0, 1.0, 1.5, i, f"T{i % 3}", "x")]), str(i))
+        assert len(log.read().inputFiles()) == i + 1
+    before = sorted(map(tuple, latest_of(log.read()).collect()))
+    log.merge(latest_of, limit=6)
+    assert log.read().select("batch").distinct().count() == 6
+    log.merge(latest_of, limit=5)
+    assert log.read().select("batch").distinct().count() == 1
+    assert sorted(map(tuple, latest_of(log.read()).collect())) == before
 
 
 def test_earliest_copy_of_a_message_wins_whenever_it_lands(spark):

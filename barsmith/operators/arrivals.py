@@ -20,10 +20,11 @@ def arrival_records(arrivals: DataFrame) -> DataFrame:
     ``Records`` array or an empty one gives one row with NULL index and keys; a
     record without bucket name or key gives a row with its index and NULL keys.
     Records are parsed one by one, so a bad one does not hide the others; the
-    body is wrapped in an object first, which makes text after it an error.
+    body must be the only element of an array, which makes text after it an error.
     """
-    wrapped = F.concat(F.lit('{"doc":'), F.col("body"), F.lit("}"))
-    records = F.from_json(wrapped, "doc struct<Records: array<string>>")["doc"]["Records"]
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    bodies = F.from_json(wrapped, "array<struct<Records: array<string>>>", {"allowSingleQuotes": "false"})
+    records = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0))["Records"])
     usable = F.when(F.size(records) > 0, records)
     exploded = arrivals.select("message_id", "received_at",
                                F.posexplode_outer(usable).alias("record_index", "text"))
@@ -61,7 +62,7 @@ def changed_partitions(raw_keys: DataFrame) -> DataFrame:
 
 
 def dedupe_arrivals(arrivals: DataFrame) -> DataFrame:
-    """One row per message id, the copy with the earliest receive time."""
+    """One row per message id, the copy with the earliest receive time; of those, the least body."""
     return (arrivals.groupBy("message_id")
-            .agg(F.min_by(F.struct("received_at", "body"), "received_at").alias("first"))
+            .agg(F.min(F.struct("received_at", "body")).alias("first"))
             .select("message_id", "first.received_at", "first.body"))

@@ -10,7 +10,7 @@ from barsmith.plans.defaults import DATABASE, REFINED_TABLE
 from barsmith.session import apply_job_settings, run_dir
 from barsmith.sources import refined as refined_io
 from barsmith.sources import tables
-from barsmith.sources.raw import read_deliveries
+from barsmith.sources.raw import read_feed_files
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -67,10 +67,10 @@ def refine_bars(spark: SparkSession, root: str) -> DataFrame:
     return refined_io.read_table(spark, qualified)
 
 
-def refine_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def refine_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Refine raw files as feeds wrote them below ``path``, then write and register the result."""
-    bars = bar_ops.latest_bar_per_day(read_deliveries(spark, path))
-    return refined_io.read_table(spark, publish_refined(spark, indicators.refine(bars), "refine_deliveries"))
+    bars = bar_ops.latest_bar_per_day(read_feed_files(spark, path))
+    return refined_io.read_table(spark, publish_refined(spark, indicators.refine(bars), "refine_feed_files"))
 
 
 def register_refined_table(spark: SparkSession, root: str) -> DataFrame:

@@ -170,7 +170,7 @@ def ingest_feed(spark: SparkSession, feed: str, watchlist: DataFrame, raw_path:
     """
     quotes = file_stream(spark, feed, FEED_QUOTES, max_files_per_trigger)
     bars = ingest.ingest(quotes, watchlist, as_of, extracted_at, days)
-    bars = bars.withColumns({f"{raw.KEY_COPY_PREFIX}{k}": F.col(k) for k in raw.RAW_PARTITION_KEYS})
+    bars = bars.withColumns({k: raw.folder_key(k) for k in raw.RAW_PARTITION_KEYS})
     # One task writes each folder, so a batch adds one file to it.
     bars = bars.repartition(write_parallelism(spark), *raw.RAW_PARTITION_KEYS)
     run_until_caught_up(bars, checkpoint, sink_path=raw_path,

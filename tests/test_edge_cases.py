@@ -300,9 +300,20 @@ def test_bad_notification_records_do_not_hide_good_ones(spark):
     from barsmith.operators import arrivals
 
     good = '{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/k"}}}'
-    # Made-up notifications: one with a record that is no object, one with text after the JSON.
-    rows = [("a", None, '{"Records":[7,%s]}' % good), ("b", None, '{"Records":[%s]} xyz' % good)]
+    # Made-up notifications: one with a record that is no object, the others no valid JSON.
+    rows = [("a", None, '{"Records":[7,%s]}' % good), ("b", None, '{"Records":[%s]} xyz' % good),
+            ("c", None, '{"Records":[%s]},"x":1' % good), ("d", None, "{'Records':[%s]}" % good), ("e", None, '{"Records":[%s]},{}' % good)]
     got = arrivals.arrival_records(spark.createDataFrame(rows, schemas.ARRIVALS)).collect()
     assert sorted((r.message_id, r.record_index, r.object_key, r.status) for r in got if r.record_index is not None) == [
         ("a", 0, None, "malformed"), ("a", 1, "raw/k", "ok")]
-    assert [(r.status, r.object_key) for r in got if r.message_id == "b"] == [("malformed", None)]
+    for bad in "bcde":
+        assert [(r.status, r.object_key) for r in got if r.message_id == bad] == [("malformed", None)]
+
+
+def test_least_body_of_the_earliest_copies_wins(spark):
+    from barsmith import schemas
+    from barsmith.operators import arrivals
+
+    at = dt.datetime(2024, 1, 2)
+    rows = [("a", at, "zzz"), ("a", at, "aaa"), ("a", at + dt.timedelta(1), "A")]  # made-up copies of one message
+    assert [r.body for r in arrivals.dedupe_arrivals(spark.createDataFrame(rows, schemas.ARRIVALS)).collect()] == ["aaa"]

@@ -1,5 +1,7 @@
 """Jobs that keep folders or tables between runs, and reports over a stored table."""
 
+from pyspark.sql import functions as F
+
 from barsmith.operators import bars, indicators
 from barsmith.plans import ingestion, refinement, reports, storage
 from barsmith.schemas import INGESTED_BARS
@@ -37,22 +39,39 @@ def test_published_reports_equal_their_jobs(spark):
         assert_same_rows(spark_rows(rows), spark_rows(expected))
 
 
-def test_deliveries_in_several_layouts_read_as_one(spark):
-    path = run_dir(spark, "deliveries")
-    # Made-up deliveries: capitalised names with text numbers, and typed columns.
+def test_files_of_several_layouts_in_one_folder_read_as_one(spark):
+    path = run_dir(spark, "feed_files")
+    # Made-up files: capitalised names with text numbers, typed columns, and one in a folder below.
     spark.createDataFrame([("2024-01-02", "1.5", "n/a", "1200.0", "AAA1"), ("2024-01-03", "NaN", "2", "x", "AAA1")],
-                          "Date string, Open string, Close string, Volume string, Ticker string").write.parquet(f"{path}/a")
-    spark.createDataFrame([("2024-01-04", 2.5, 7, "BBB2")], "date string, close double, volume long, ticker string").write.parquet(f"{path}/b")
-    got = raw.read_deliveries(spark, path).orderBy("date").select("date", "open", "close", "volume", "ticker")
+                          "Date string, Open string, Close string, Volume string, Ticker string").write.parquet(path)
+    typed = spark.createDataFrame([("2024-01-04", 2.5, 7, "BBB2")], "date string, close double, volume long, ticker string")
+    typed.write.mode("append").parquet(path)
+    typed.withColumn("date", F.lit("2024-01-05")).write.parquet(f"{path}/later")
+    got = raw.read_feed_files(spark, path).orderBy("date").select("date", "open", "close", "volume", "ticker")
     assert [str(tuple(r)) for r in got.collect()] == [
-        "('2024-01-02', 1.5, None, 1200, 'AAA1')", "('2024-01-03', nan, 2.0, None, 'AAA1')", "('2024-01-04', None, 2.5, 7, 'BBB2')"]
+        "('2024-01-02', 1.5, None, 1200, 'AAA1')", "('2024-01-03', nan, 2.0, None, 'AAA1')",
+        "('2024-01-04', None, 2.5, 7, 'BBB2')", "('2024-01-05', None, 2.5, 7, 'BBB2')"]
+
+
+def test_raw_reads_skip_folders_of_other_days_and_tickers(spark):
+    path = run_dir(spark, "pruning")
+    keys = [("2024-01-02", "AAA1"), ("2024-01-02", "BBB2"), ("2024-01-03", "AAA1"), ("", ""), (None, None),
+            ("~", "__HIVE_DEFAULT_PARTITION__"), ("NaT", "a/b=c %")]
+    rows = spark.createDataFrame([(float(i), *k) for i, k in enumerate(keys)], "close double, data_particao string, ticker string")
+    raw.write_raw(rows, path)
+    for schema in (None, rows.schema):
+        read = raw.read_raw(spark, path, schema=schema)
+        assert sorted(read.select("close", "data_particao", "ticker").collect()) == sorted(rows.collect())
+        one = read.where("data_particao = '2024-01-02' AND ticker = 'AAA1'")
+        plan = one._jdf.queryExecution().executedPlan().toString()
+        assert "data_particao" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert one.count() == 1 and read.where("ticker = ''").count() == 1
 
 
 def test_compaction_keeps_every_row_and_can_be_repeated(spark):
     path = run_dir(spark, "compaction")
     landed = tables.landed_bars(spark, data_dir("odd"))
-    keyed = landed.where("data_particao != '' AND ticker != ''")
-    once = raw.compact_raw(keyed, f"{path}/once")
-    assert_same_rows(spark_rows(once.drop("ano_mes")), spark_rows(keyed))
+    once = raw.compact_raw(landed, f"{path}/once")
+    assert_same_rows(spark_rows(once.drop("ano_mes")), spark_rows(landed))
     twice = raw.compact_raw(once.drop("ano_mes"), f"{path}/twice")
     assert_same_rows(spark_rows(twice), spark_rows(once))

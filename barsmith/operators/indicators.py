@@ -18,20 +18,21 @@ MOVING_AVERAGE_ROWS = 5
 SCALE = 4
 
 
-def _renamed(latest: DataFrame) -> DataFrame:
+def _renamed(latest: DataFrame, *apart: str) -> DataFrame:
     return latest.select(
+        *apart,
         "ticker", "data_pregao",
         F.col("open").alias("preco_abertura"), F.col("close").alias("preco_fechamento"),
         F.col("high").alias("preco_maximo"), F.col("low").alias("preco_minimo"),
         F.col("volume").alias("volume_negociado"), "data_extracao")
 
 
-def _month_window() -> Window:
-    return Window.partitionBy("ticker", "ano_mes")
+def _month_window(*apart: str) -> Window:
+    return Window.partitionBy("ticker", *apart, "ano_mes")
 
 
-def _moving_average_window(rows: int) -> Window:
-    return (Window.partitionBy("ticker").orderBy("ano_mes", "data_pregao")
+def _moving_average_window(rows: int, *apart: str) -> Window:
+    return (Window.partitionBy("ticker", *apart).orderBy("ano_mes", "data_pregao")
             .rowsBetween(1 - rows, Window.currentRow))
 
 
@@ -51,29 +52,30 @@ def monthly_columns(window: Window | None = None, close: str = "preco_fechamento
 
 
 def refine(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
-           partitions: int | None = None) -> DataFrame:
+           partitions: int | None = None, apart: tuple[str, ...] = ()) -> DataFrame:
     """Refined bars from one-version-per-day bars (``latest_bar_per_day`` output).
 
     Rows with a NULL or NaN close are dropped first. Monthly values cover every
     row of the ticker and month, later days included. With ``partitions`` the
     ticker exchange the windows need gets that many partitions and is not
     coalesced at run time, so a partitioned write of the result keeps that many
-    writer tasks; without it adaptive execution sizes the exchange.
+    writer tasks; without it adaptive execution sizes the exchange. Columns named in ``apart``
+    tell several histories of a ticker apart and come first in the result.
     """
     kept = latest.where(~is_missing("close"))
     if partitions:
         kept = kept.repartition(partitions, "ticker")
-    bars = _renamed(kept)
+    bars = _renamed(kept, *apart)
     bars = bars.withColumns(calendar_keys())
-    ma = _moving_average_window(rows)
-    month = _month_window()
+    ma = _moving_average_window(rows, *apart)
+    month = _month_window(*apart)
     derived = bars.withColumns({
         "media_movel_5d": F.round(F.avg("preco_fechamento").over(ma), SCALE),
         "variacao_diaria_pct": intraday_change_pct("preco_fechamento", "preco_abertura", SCALE),
         "amplitude_diaria": daily_range("preco_maximo", "preco_minimo", SCALE),
     })
     derived = derived.withColumns(monthly_columns(month))
-    return derived.select(*REFINED_COLUMNS)
+    return derived.select(*apart, *REFINED_COLUMNS)
 
 
 def attach_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -126,13 +128,11 @@ def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> Da
 
     Rows are range-partitioned and sorted by (ticker, day, version order), so
     even one ticker-day holding a large share of the rows is split over many
-    tasks, then checkpointed so the order is fixed. Partition row counts (one
-    row per partition) give every row its global position. Each row sends its
-    close to itself and the next ``rows - 1`` positions in one shuffle keyed by
-    position, unique keys with no skew; a position keeps the closes of its own
-    ticker. The monthly summary is a partial aggregation joined back.
+    tasks, then checkpointed so the order is fixed. Each range then receives
+    copies of the ``rows - 1`` rows before it, which is all that its moving
+    averages lack, and a window over (range, ticker) computes them in one
+    shuffle. The monthly summary is a partial aggregation joined back.
     """
-    look_back = rows - 1
     bars = _renamed(valid).withColumns(calendar_keys())
     order = ["ticker", "data_pregao", "data_extracao", "volume_negociado", "preco_fechamento",
              "preco_maximo", "preco_minimo", "preco_abertura"]
@@ -141,34 +141,31 @@ def refine_all_versions(valid: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> Da
               .withColumn("_id", F.monotonically_increasing_id())
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-                            .alias("_offset"))
-    # One row per partition: a proven size bound, joined without a shuffle of the rows.
-    positioned = ranked.join(F.broadcast(offsets), "_part").withColumn(
-        "_pos", F.col("_offset") + F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
-    payload = F.struct(*[c for c in bars.columns])
-    sent = positioned.select(
-        F.explode(F.sequence(F.lit(0), F.lit(look_back))).alias("_k"),
-        "_pos", "ticker", "preco_fechamento", payload.alias("_row"))
-    received = (sent.select((F.col("_pos") + F.col("_k")).alias("_target"), "_k", "ticker",
-                            "preco_fechamento", F.when(F.col("_k") == 0, F.col("_row")).alias("_row"))
-                .groupBy("_target")
-                .agg(F.first("_row", ignorenulls=True).alias("_row"),
-                     F.collect_list(F.struct("_k", "ticker", "preco_fechamento")).alias("_in")))
-    own = received.where(F.col("_row").isNotNull())
-    same = F.filter("_in", lambda s: s["ticker"] == F.col("_row.ticker"))
-    # Closes of this ticker among the previous positions, oldest first, then this row's.
-    frame = F.transform(F.array_sort(F.transform(same, lambda s: F.struct(
-        (-s["_k"]).alias("age"), s["preco_fechamento"].alias("close")))), lambda s: s["close"])
-    total = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x)
-    daily = own.select(
-        "_row.*",
-        F.round(total / F.size(frame), SCALE).alias("media_movel_5d"))
-    daily = daily.withColumns({
+    with_context = ranked.withColumn("_copy", F.lit(False)).unionByName(_rows_before_ranges(ranked, rows - 1))
+    frame = Window.partitionBy("_part", "ticker").orderBy("_id").rowsBetween(1 - rows, Window.currentRow)
+    daily = with_context.withColumns({
+        "media_movel_5d": F.round(F.avg("preco_fechamento").over(frame), SCALE),
         "variacao_diaria_pct": intraday_change_pct("preco_fechamento", "preco_abertura", SCALE),
         "amplitude_diaria": daily_range("preco_maximo", "preco_minimo", SCALE),
-    })
-    monthly = bars.groupBy("ticker", "ano_mes").agg(
+    }).where(~F.col("_copy"))
+    monthly = ranked.groupBy("ticker", "ano_mes").agg(
         *[v.alias(k) for k, v in monthly_columns().items()])
     return attach_monthly(daily, monthly).select(*REFINED_COLUMNS)
+
+
+def _rows_before_ranges(ranked: DataFrame, count: int) -> DataFrame:
+    """Copies of the ``count`` rows before each range, with that range's ``_part``.
+
+    Only the last ``count`` rows of each range can be among them. A row at position p precedes the
+    ranges that start at p + 1 to p + count, which may be several when ranges are short.
+    """
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.max("_id").alias("_last"))
+    end = F.sum("_n").over(Window.orderBy("_part"))
+    # One row per range: a proven size bound, joined without a shuffle of the rows.
+    ranges = sizes.select("_part", "_last", (end - F.col("_n")).alias("_start"), end.alias("_end")).checkpoint()
+    last = ranked.join(F.broadcast(ranges), "_part").where(F.col("_id") > F.col("_last") - count)
+    position = F.col("_end") - 1 - (F.col("_last") - F.col("_id"))
+    sent = last.withColumn("_target", F.explode(F.sequence(position + 1, position + count)))
+    starts = ranges.select(F.col("_part").alias("_next"), F.col("_start").alias("_target"))
+    return (sent.join(F.broadcast(starts), "_target")
+            .select(*[c for c in ranked.columns if c != "_part"], F.col("_next").alias("_part"), F.lit(True).alias("_copy")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,14 @@ from barsmith.operators.indicators import refine
 from barsmith.schemas import REFINED_COLUMNS
 
 HISTORY, REVISION = 0, 1
+BEFORE, AFTER = "before", "after"
+
+
+def _tagged(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """All rows of both with a ``_priority`` that ranks revisions higher."""
+    cols = [c for c in history.columns if c in revisions.columns]
+    return (history.select(*cols).withColumn("_priority", F.lit(HISTORY))
+            .unionByName(revisions.select(*cols).withColumn("_priority", F.lit(REVISION))))
 
 
 def restated_latest(history: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -21,10 +27,7 @@ def restated_latest(history: DataFrame, revisions: DataFrame) -> DataFrame:
     history row of its ticker-day whatever the extraction times, and among
     revisions the usual latest-version rule decides. No lateness limit applies.
     """
-    cols = [c for c in history.columns if c in revisions.columns]
-    tagged = (history.select(*cols).withColumn("_priority", F.lit(HISTORY))
-              .unionByName(revisions.select(*cols).withColumn("_priority", F.lit(REVISION))))
-    return latest_bar_per_day(tagged, priority=F.col("_priority"))
+    return latest_bar_per_day(_tagged(history, revisions), priority=F.col("_priority"))
 
 
 def restate_bars(history: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -32,9 +35,19 @@ def restate_bars(history: DataFrame, revisions: DataFrame) -> DataFrame:
     return refine(restated_latest(history, revisions))
 
 
-def touched_tickers(revisions: DataFrame) -> DataFrame:
-    """Distinct tickers with a revised bar; an unusable close counts, since it hides the old one."""
-    return keyed_bars(revisions).select("ticker").distinct()
+def _compared_sides(rows: DataFrame) -> DataFrame:
+    """Refined rows added, removed or changed between the sides ``BEFORE`` and ``AFTER`` of a table."""
+    values = F.struct(*[c for c in REFINED_COLUMNS if c not in ("ticker", "data_pregao", "data_extracao")])
+    both = rows.groupBy("ticker", "data_pregao").agg(
+        *[F.max(F.when(F.col("side") == side, values)).alias(side) for side in (BEFORE, AFTER)])
+    change = (F.when(F.col(BEFORE).isNull(), F.lit("added"))
+               .when(F.col(AFTER).isNull(), F.lit("removed")).otherwise(F.lit("changed")))
+    return both.where(~F.col(BEFORE).eqNullSafe(F.col(AFTER))).select(
+        "ticker", "data_pregao", change.alias("change"),
+        F.col(f"{BEFORE}.preco_fechamento").alias("close_before"),
+        F.col(f"{AFTER}.preco_fechamento").alias("close_after"),
+        F.col(f"{BEFORE}.media_movel_5d").alias("ma_before"),
+        F.col(f"{AFTER}.media_movel_5d").alias("ma_after"))
 
 
 def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,24 +56,27 @@ def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     Rows match on (ticker, trading day); a row changed when any refined column
     other than the extraction stamp differs, NULL equal to NULL and NaN to NaN.
     """
-    compared = [c for c in REFINED_COLUMNS if c not in ("ticker", "data_pregao", "data_extracao")]
-    b = before.select("ticker", "data_pregao", *[F.col(c).alias(f"b_{c}") for c in compared],
-                      F.lit(True).alias("_in_before"))
-    a = after.select("ticker", "data_pregao", *[F.col(c).alias(f"a_{c}") for c in compared],
-                     F.lit(True).alias("_in_after"))
-    joined = b.join(a, on=["ticker", "data_pregao"], how="full_outer")
-    same = reduce(lambda x, y: x & y,
-                  [F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")) for c in compared])
-    change = (F.when(F.col("_in_before").isNull(), F.lit("added"))
-               .when(F.col("_in_after").isNull(), F.lit("removed"))
-               .when(~same, F.lit("changed")))
-    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("ticker", "data_pregao", "change",
-                    F.col("b_preco_fechamento").alias("close_before"),
-                    F.col("a_preco_fechamento").alias("close_after"),
-                    F.col("b_media_movel_5d").alias("ma_before"),
-                    F.col("a_media_movel_5d").alias("ma_after")))
+    return _compared_sides(before.withColumn("side", F.lit(BEFORE)).unionByName(after.withColumn("side", F.lit(AFTER))))
+
 
+def impact_of_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What a batch of revisions changes in the refined table, from one reading of both.
+
+    One aggregation picks each ticker-day's version without and with the revisions. Only tickers with
+    a revised row can differ; the others go before their indicators are computed. One exchange by
+    ticker serves both histories' windows and the comparison.
+    """
+    tagged = keyed_bars(_tagged(history, revisions))
+    rank = F.struct(*VERSION_ORDER)
+    of_history = F.max(F.when(F.col("_priority") == HISTORY, rank))
+    latest = F.max(F.struct("_priority", rank.alias("best")))
+    best = tagged.groupBy("ticker", "data_pregao").agg(of_history.alias(BEFORE), latest.alias("latest"))
+    revised = F.max(F.col("latest._priority")).over(Window.partitionBy("ticker")) == REVISION
+    touched = best.repartition("ticker").withColumn("revised", revised).where("revised")
+    sides = F.array(F.struct(F.lit(BEFORE).alias("side"), F.col(BEFORE).alias("best")),
+                    F.struct(F.lit(AFTER).alias("side"), F.col("latest.best").alias("best")))
+    rows = touched.select("ticker", "data_pregao", F.explode(sides).alias("one")).select("ticker", "data_pregao", "one.*")
+    return _compared_sides(refine(rows.select("side", "ticker", "data_pregao", "best.*"), apart=("side",)))
 
 
 def version_history(bars: DataFrame) -> DataFrame:

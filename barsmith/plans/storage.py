@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import bars as bar_ops
-from barsmith.operators import indicators, reports, revisions
+from barsmith.operators import reports, revisions
 from barsmith.plans.defaults import DATABASE
 from barsmith.plans import reports as report_jobs
 from barsmith.plans.refinement import publish_refined, refined_bars
@@ -61,15 +60,5 @@ def restate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Refined rows a revision batch adds, removes or changes.
-
-    Only tickers with a revision can differ, so both sides are restricted to
-    them before the comparison join.
-    """
-    landed, revised = tables.landed_bars(spark, root), tables.revised_bars(spark, root)
-    touched = revisions.touched_tickers(revised)
-    before = indicators.refine(bar_ops.latest_bar_per_day(landed.join(touched, "ticker", "left_semi")))
-    after = revisions.restate_bars(landed.join(touched, "ticker", "left_semi"),
-                                   revised.join(touched, "ticker", "left_semi"))
-    return revisions.revision_impact(before, after)
-
+    """Refined rows that the revised bars add, remove or change."""
+    return revisions.impact_of_revisions(tables.landed_bars(spark, root), tables.revised_bars(spark, root))

@@ -91,6 +91,8 @@ def stream_arrival_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest copy of every notification, kept as keyed state."""
+    apply_job_settings(spark)
     out = run_dir(spark, "stream_dedupe_arrivals")
     for _ in range(RUNS):
         unique = jobs.dedupe_arrivals(spark, _landing(root, "arrivals"), f"{out}/copies",

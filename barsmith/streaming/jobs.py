@@ -37,15 +37,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         batch_body: Callable[[DataFrame, int], None] | None = None,
                         sink_path: str | None = None, partition_by: tuple[str, ...] = (),
-                        name: str | None = None) -> None:
+                        output_mode: str = "append") -> None:
     """Consume everything available, then stop; progress is kept in ``checkpoint``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
+    writer = writer.outputMode(output_mode)
     if batch_body is not None:
         writer = writer.foreachBatch(batch_body)
     else:
-        writer = writer.format("parquet").outputMode("append").option("path", sink_path)
+        writer = writer.format("parquet").option("path", sink_path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
     query = writer.start()
@@ -186,13 +185,16 @@ def arrival_keys(spark: SparkSession, notifications: str, sink_path: str, checkp
 
 def dedupe_arrivals(spark: SparkSession, notifications: str, sink_path: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream notifications into ``sink_path``; returns one row per message id.
+    """Keep the earliest copy of each streamed notification; returns one row per message id.
 
-    Copies are reduced when the folder is read, not on arrival: files may come in
-    any order, and the earliest copy of a message may come last. So no message is
-    dropped for being late, and no state grows with the stream.
+    The earliest copy so far of each message is keyed state on disk. A batch writes only messages
+    that are new or whose earliest copy it changed, into a folder of its own below ``sink_path``,
+    and the earliest of what was written is the answer. No message is dropped for being late.
     """
     stream = file_stream(spark, notifications, ARRIVALS, max_files_per_trigger)
-    run_until_caught_up(stream, checkpoint, sink_path=sink_path)
-    return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))
 
+    def append_changes(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    run_until_caught_up(arrival_ops.dedupe_arrivals(stream), checkpoint, append_changes, output_mode="update")
+    return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))

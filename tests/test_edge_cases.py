@@ -317,3 +317,29 @@ def test_least_body_of_the_earliest_copies_wins(spark):
     at = dt.datetime(2024, 1, 2)
     rows = [("a", at, "zzz"), ("a", at, "aaa"), ("a", at + dt.timedelta(1), "A")]  # made-up copies of one message
     assert [r.body for r in arrivals.dedupe_arrivals(spark.createDataFrame(rows, schemas.ARRIVALS)).collect()] == ["aaa"]
+
+
+def test_one_reading_finds_the_same_impact_as_two_tables(spark):
+    from barsmith.sources import tables
+    from tests.support import assert_same_rows, data_dir, spark_rows
+
+    for scale in ("odd", "sf0.001"):
+        landed, revised = tables.landed_bars(spark, data_dir(scale)), tables.revised_bars(spark, data_dir(scale))
+        before = indicators.refine(bars.latest_bar_per_day(landed))
+        two = revisions.revision_impact(before, revisions.restate_bars(landed, revised))
+        assert_same_rows(spark_rows(revisions.impact_of_revisions(landed, revised)), spark_rows(two))
+
+
+def test_moving_averages_cross_ranges_of_any_length(spark):
+    # Made-up bars, one a day, over more ranges than some of them have rows.
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(i)).isoformat() for i in range(25)]
+    rows = landed(spark, [(d, 1.0, 1.0, 1.0, float(i * i), 1, t, "x") for t in ("AAA1", "BBB2") for i, d in enumerate(days)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        got = indicators.refine_all_versions(bars.valid_bars(rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = indicators.refine(bars.latest_bar_per_day(rows)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

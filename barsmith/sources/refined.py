@@ -54,34 +54,57 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     """Create the database if absent, then drop and recreate an external table.
 
     The schema is declared so partition keys stay strings rather than being
-    inferred as dates. Dropping an external table keeps its files. Returns the
-    qualified name; partitions are made visible by ``recover_partitions``.
+    inferred as dates. With the ticker among the keys, an empty one shares its
+    folder name with NULL; the table then takes the name ``<table>_files``, and
+    ``<table>`` is a view of it in which SQL finds every ticker as written.
+    Returns the qualified name, with all partitions visible.
     """
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     qualified = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    drop_table(spark, qualified)
+    stored = f"`{database}`.`{table}_files`" if "ticker" in keys else qualified
     partitioned = ", ".join(f"`{k}`" for k in keys)
-    spark.sql(f"CREATE TABLE {qualified} ({_ddl_columns(schema)}) USING PARQUET "
+    spark.sql(f"CREATE TABLE {stored} ({_ddl_columns(schema)}) USING PARQUET "
               f"PARTITIONED BY ({partitioned}) LOCATION '{path}'")
+    if stored != qualified:
+        columns = ", ".join("coalesce(`ticker`, '') AS `ticker`" if c == "ticker" else f"`{c}`" for c in schema.fieldNames())
+        spark.sql(f"CREATE VIEW {qualified} AS SELECT {columns} FROM {stored}")
     recover_partitions(spark, qualified)
     return qualified
 
 
+def _is_view(spark: SparkSession, qualified: str) -> bool:
+    return spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "VIEW"
+
+
+def _stored(spark: SparkSession, qualified: str) -> str:
+    """The table that holds the partitions of a registered name."""
+    return f"{qualified[:-1]}_files`" if _is_view(spark, qualified) else qualified
+
+
+def drop_table(spark: SparkSession, qualified: str) -> None:
+    """Take a registered table out of the catalog, if it is there; its files stay."""
+    stored = _stored(spark, qualified)
+    if stored != qualified:
+        spark.sql(f"DROP VIEW {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS {stored}")
+
+
 def recover_partitions(spark: SparkSession, qualified: str) -> None:
     """Make every partition folder under the table location visible to queries."""
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {_stored(spark, qualified)} RECOVER PARTITIONS")
 
 
 def refresh_table(spark: SparkSession, qualified: str) -> None:
     """Pick up partitions and files written after the table was registered."""
     recover_partitions(spark, qualified)
-    spark.catalog.refreshTable(qualified)
+    spark.catalog.refreshTable(_stored(spark, qualified))
 
 
 def read_table(spark: SparkSession, qualified: str) -> DataFrame:
     """The whole registered table, in refined column order."""
-    df = _with_empty_ticker(spark.table(qualified))
+    df = spark.table(qualified)
     return df.select(*[F.col(f"`{c}`") for c in REFINED_BARS.fieldNames() if c in df.columns])
 
 

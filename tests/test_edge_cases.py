@@ -254,7 +254,8 @@ def test_register_twice_and_drop_keeps_the_files(spark):
     assert sorted((r.ticker, r.data_particao) for r in table.collect()) == [
         ("AAA1", "2024-01-02"), ("BBB2", "2024-01-03")]
     assert dict(table.dtypes)["data_particao"] == "string"
-    spark.sql(f"DROP TABLE {name}")
+    refined_io.drop_table(spark, name)
+    assert not spark.catalog.tableExists(name)
     assert refined_io.read_refined(spark, f"{out}/refined").count() == 2
 
 
@@ -343,3 +344,15 @@ def test_moving_averages_cross_ranges_of_any_length(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = indicators.refine(bars.latest_bar_per_day(rows)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_sql_finds_empty_tickers_and_skips_other_partitions(spark):
+    out = run_dir(spark, "empty_ticker")
+    rows = landed(spark, [("2024-01-02", 1.0, 2.0, 1.0, 1.5, 1, t, "x") for t in ("", "AAA1")])
+    refined_io.write_refined(indicators.refine(bars.latest_bar_per_day(rows)), f"{out}/refined")
+    name = refined_io.register_table(spark, "empty_ticker", "bars", f"{out}/refined", database_location=f"{out}/db")
+    assert spark.sql(f"SELECT count(DISTINCT ticker) AS n FROM {name}").first().n == 2
+    one = spark.sql(f"SELECT preco_fechamento FROM {name} WHERE ticker = '' AND data_particao = '2024-01-02'")
+    assert [r.preco_fechamento for r in one.collect()] == [1.5]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "ticker" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -61,6 +61,22 @@ def changed_partitions(raw_keys: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_seen"))
 
 
+def reconcile_partitions(announced: DataFrame, bars: DataFrame) -> DataFrame:
+    """Compare announced raw partitions with those that hold landed bars.
+
+    A partition is ``missing`` if only announced, ``unannounced`` if only landed, else ``matched``.
+    Keys are compared as text; bars without a day or ticker belong to no partition.
+    """
+    keys = ["data_particao", "ticker"]
+    landed = bars.where("data_particao IS NOT NULL AND ticker IS NOT NULL").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.max("data_extracao").alias("last_extraction"))
+    status = (F.when(F.col("landed_rows").isNull(), F.lit("missing"))
+               .when(F.col("files").isNull(), F.lit("unannounced")).otherwise(F.lit("matched")))
+    return announced.join(landed, keys, "full_outer").select(
+        *keys, status.alias("status"), F.coalesce("files", F.lit(0)).alias("files"), "last_seen",
+        F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"), "last_extraction")
+
+
 def dedupe_arrivals(arrivals: DataFrame) -> DataFrame:
     """One row per message id, the copy with the earliest receive time; of those, the least body."""
     return (arrivals.groupBy("message_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import strip_exchange_suffix
+from barsmith.operators.returns import daily_returns, watchlist_members
 
 
 def attach_company_names(df: DataFrame, companies: DataFrame,
@@ -40,10 +41,8 @@ def watchlist_index(watchlist: DataFrame, refined: DataFrame) -> DataFrame:
     A return is the change from the ticker's previous close. It counts on days after the ticker
     joined the list, at its earliest entry if listed repeatedly.
     """
-    members = (watchlist.groupBy("list_id", strip_exchange_suffix("symbol").alias("ticker"))
-               .agg(F.min("added_at").cast("date").alias("joined")))
-    before = F.lag("preco_fechamento").over(Window.partitionBy("ticker").orderBy("data_pregao"))
-    returns = refined.select("ticker", "data_pregao", (F.try_divide("preco_fechamento", before) - 1).alias("change"))
+    members = watchlist_members(watchlist).withColumn("joined", F.col("joined_at").cast("date"))
+    returns = daily_returns(refined).select("ticker", "data_pregao", "change")
     daily = (returns.where("change IS NOT NULL").join(members, "ticker").where("data_pregao > joined")
              .groupBy("list_id", "data_pregao")
              .agg(F.count("*").alias("members"), (F.avg("change") * 100).alias("mean_return_pct")))

@@ -14,3 +14,8 @@ def arrival_raw_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def changed_partitions_from_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return arrival_ops.changed_partitions(arrival_ops.arrival_raw_keys(tables.arrivals(spark, root)))
+
+
+def reconcile_announced_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw partitions that were announced but never landed, landed unannounced, or both."""
+    return arrival_ops.reconcile_partitions(changed_partitions_from_arrivals(spark, root), tables.landed_bars(spark, root))

@@ -25,6 +25,8 @@ def reference_sql(name: str) -> str:
     if name == "refined_rows":
         return f"WITH latest AS ({_read('latest_bars')})\n{body}"
     ctes = f"WITH latest AS ({_read('latest_bars')}),\nrefined AS ({_read('refined_rows')})"
+    if "\nWITH " in body:  # it has common table expressions of its own
+        body = f"SELECT * FROM (\n{body}\n)"
     return f"{ctes}\n{body}"
 
 
@@ -68,6 +70,11 @@ QUERY_FOR_FILE = {
     "missing_sessions_by_ticker": "session_gaps",
     "bar_versions": "bar_version_history",
     "watchlist_levels": "watchlist_index",
+    "risk_by_ticker": "ticker_risk_report",
+    "moving_average_rule": "moving_average_backtest",
+    "gains_since_joining": "watchlist_entry_prices",
+    "closest_returns": "similar_tickers",
+    "announced_and_landed": "reconcile_announced_partitions",
 }
 # Queries whose output equals another statement's: the refined table read back.
 SAME_AS = {

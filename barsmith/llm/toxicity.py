@@ -34,6 +34,7 @@ VISIT = 8
 REMEMBERED = 100_000
 TEXT_NEIGHBOURS = 31
 TEXTS_AT_ONCE = 64
+SLICE_BYTES = 1 << 20  # text hashed at once, beside the examples that each worker holds
 #: Words in more than this share of the examples are compared by matrix product, others by postings.
 COMMON = 0.07
 
@@ -219,7 +220,7 @@ def weigh_examples(documents: DataFrame, examples: DataFrame) -> ExampleTexts:
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 text, words, counts = distinct_words(hash_words(part.column("text")))
                 order = np.argsort(text, kind="stable")
                 cuts = np.searchsorted(text[order], np.arange(1, part.num_rows))
@@ -235,7 +236,7 @@ def weigh_examples(documents: DataFrame, examples: DataFrame) -> ExampleTexts:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spread = np.zeros(len(words) + 1, np.int64)  # the last is the number of documents
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 found = find_words(words, distinct_words(hash_words(part.column("text")))[1])
                 spread[:-1] += np.bincount(found, minlength=len(words) + 1)[:-1]
                 spread[-1] += part.num_rows
@@ -259,7 +260,7 @@ def choose_terms(examples: DataFrame, totals: dict[int, int]) -> Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 text, terms = text_terms(hash_words(part.column("text"), PREFIXES))
                 order = np.lexsort((text, terms))
                 text, terms = text[order], terms[order]
@@ -288,7 +289,7 @@ def distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 runs, first = shingles(hash_words(part.column("text")), 5)
                 cuts = list(zip(first, first[1:], strict=False))
                 least = [[int((mix(runs[a:b] ^ np.uint64(salt)) >> np.uint64(1)).min()) if b > a else 0 for a, b in cuts] for salt in (1, 2, 3)]
@@ -310,7 +311,7 @@ def leave_one_out(examples: DataFrame, texts: ExampleTexts) -> np.ndarray:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = TextSearch(texts)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 own = np.searchsorted(texts.ids, part.column("doc_id").to_numpy())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(search.vote(hash_words(part.column("text")), own)[0])], names=["doc_id", "vote"])
 
@@ -332,7 +333,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 vectors = vocabulary.vectors(hash_words(part.column("text"), PREFIXES))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("label"), pa.array([x.tolist() for x, _ in vectors], pa.list_(pa.int64())),
@@ -360,7 +361,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
         known: dict[bytes, float] = {}
         search = TextSearch(texts) if texts else None
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 found = []
                 words = hash_words(part.column("text"), PREFIXES)
                 for terms, weights in vocabulary.vectors(words):

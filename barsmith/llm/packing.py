@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # the vocabulary's one special token, also where a text spells it out
 CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 
@@ -38,16 +39,18 @@ class ByteTokenizer:
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self._words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._encoding.encode_ordinary(text)).tobytes()
+        return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text."""
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return self._ids(text)
         words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
         known = self._words
         try:

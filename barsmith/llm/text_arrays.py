@@ -40,10 +40,12 @@ _BYTE_CODES = _byte_codes()
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    bases = _ODD_BASE, pow(_ODD_BASE, -1, 1 << 64)
+    if size > WINDOW:  # a very long word; its tables are not kept
+        return _powers(bases[0], size), _powers(bases[1], size)
     if not _tables:
-        _tables["up"] = _powers(_ODD_BASE, WINDOW)
-        _tables["down"] = _powers(pow(_ODD_BASE, -1, 1 << 64), WINDOW)
+        _tables["up"], _tables["down"] = (_powers(base, WINDOW) for base in bases)
     return _tables["up"], _tables["down"]
 
 
@@ -89,7 +91,10 @@ class Words:
 
 
 def _windows(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cover the bytes by windows that end between texts, or at white space inside a long text."""
+    """Cover the bytes by windows that end between texts, or at white space inside a long text.
+
+    Only a longer word makes a window longer than ``WINDOW``.
+    """
     begin, total = 0, len(raw)
     while begin < total:
         end = min(begin + WINDOW, total)
@@ -99,7 +104,12 @@ def _windows(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
                 end = edge
             else:
                 spaces = np.flatnonzero(IS_SPACE[raw[begin:end]])
-                end = begin + int(spaces[-1]) + 1 if len(spaces) else end
+                if len(spaces):
+                    end = begin + int(spaces[-1]) + 1
+                else:  # the window lies inside one word, and grows to its end
+                    edge = int(offsets[np.searchsorted(offsets, end, side="left")])
+                    spaces = np.flatnonzero(IS_SPACE[raw[end:edge]])
+                    end = end + int(spaces[0]) + 1 if len(spaces) else edge
         yield begin, end
         begin = end
 
@@ -108,15 +118,14 @@ def hash_words(texts: pa.Array, prefix_bytes: tuple[int, ...] = ()) -> Words:
     """Hash every white-space separated word, A-Z lower-cased, to 64 bits.
 
     ``prefix_bytes`` also asks for hashes of each word's first bytes, 0 where a word is shorter.
-    A word longer than the window of a million bytes counts as several words.
     """
     raw, offsets = utf8_bytes(texts)
-    up, down = _power_tables()
     hashes, lengths, starts = [], [], []
     prefixes: list[list[np.ndarray]] = [[] for _ in prefix_bytes]
     for begin, end in _windows(raw, offsets):
         data = raw[begin:end]
         size = end - begin
+        up, down = _power_tables(size)
         inside = np.zeros(size + 2, dtype=bool)
         np.logical_not(IS_SPACE[data], out=inside[1:-1])
         edges = inside[1:] != inside[:-1]

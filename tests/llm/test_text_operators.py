@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from barsmith.llm import html_text, mixing, packing, quality, secrets, toxicity
+from barsmith.llm import html_text, mixing, packing, quality, secrets, text_arrays, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -30,7 +30,6 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     odd = [None, "", " ", "\n", "a\n\nb", "tab\there", "two  spaces", "end ", "it's <|endoftext|> é世界 1½²", "x y  z", " lead\nit'll", "a\r\nb"]
     texts = dict(enumerate([*odd, *(prose(i, 30 * i) for i in range(40)), prose(99, 5000)]))
     rows = packing.pack_documents(frame(spark, texts), TOKENIZERS).collect()
@@ -50,6 +49,14 @@ def test_packing_round_trip(spark):
     assert len(places) <= sum(uses for _, uses in packing.best_fit(lengths, demand, 2048))
 
 
+def test_words_longer_than_a_window_count_once():
+    long = "x" * 1_500_000
+    found = text_arrays.hash_words(pa.array(["a b", f"a {long}", long, f"{long} b {long}y", long + "\n" * 1_200_000 + "a"]))
+    assert np.diff(found.first).tolist() == [2, 2, 1, 3, 2]
+    a, b, _, x, same, also_same, other_b, longer, last, other_a = found.hashes.tolist()
+    assert x == same == also_same != longer and b == other_b and a == other_a and last == x
+
+
 def test_mix_meets_quotas_and_repeats(spark):
     texts = {i: prose(i, 20) for i in range(900)} | {900: None, 901: ""}
     documents = frame(spark, texts, lambda k: [None, "a", "b", "c", "c", "c"][k % 6])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import indicators
 from barsmith.plans.defaults import DATABASE, REFINED_TABLE
-from barsmith.session import apply_job_settings, run_dir
+from barsmith.session import apply_job_settings, run_dir, shared_dir
 from barsmith.sources import refined as refined_io
 from barsmith.sources import tables
 from barsmith.sources.raw import read_feed_files
@@ -29,14 +29,15 @@ def refined_rows(spark: SparkSession, root: str, table: str | None = None) -> Da
 
 def publish_refined(spark: SparkSession, refined: DataFrame, job: str,
                     keys: tuple[str, ...] = refined_io.REFINED_PARTITION_KEYS,
-                    database: str = DATABASE, table: str | None = None) -> str:
-    """Write refined rows to a fresh folder, register it and return the table name.
+                    database: str = DATABASE, table: str | None = None, folder: str | None = None) -> str:
+    """Write refined rows, register them as a table and return its name.
 
     The table is named after the job unless ``table`` is given, so tables of
-    different jobs in one session never replace each other's definition.
+    different jobs never replace each other. Each has one folder, ``folder`` or its own below the
+    shared one, whose earlier content is replaced.
     """
     table = table or job
-    out = run_dir(spark, job)
+    out = folder or f"{shared_dir(spark).rstrip('/')}/tables/{table}"
     path = f"{out}/refined"
     refined_io.write_refined(refined, path, keys)
     return refined_io.register_table(spark, database, table, path, keys,

@@ -75,3 +75,57 @@ def test_compaction_keeps_every_row_and_can_be_repeated(spark):
     assert_same_rows(spark_rows(once.drop("ano_mes")), spark_rows(landed))
     twice = raw.compact_raw(once.drop("ano_mes"), f"{path}/twice")
     assert_same_rows(spark_rows(twice), spark_rows(once))
+
+
+def test_daily_run_refines_the_whole_history_and_answers_sql(spark):
+    root, out = data_dir("sf0.001"), run_dir(spark, "daily")
+    found = spark_rows(ingestion.daily_refresh_run(spark, root, folder=out))
+    history = raw.combine_batches(tables.landed_bars(spark, root), raw.read_raw(spark, f"{out}/raw", schema=INGESTED_BARS))
+    assert_same_rows(found, spark_rows(indicators.refine(bars.latest_bar_per_day(history))))
+    breadth = spark.read.option("header", True).csv(f"{out}/market_breadth")
+    assert breadth.count() == len({r[10] for r in found[1]})
+
+
+def test_published_table_replaces_its_earlier_content(spark):
+    refined = refinement.refined_bars(spark, data_dir("sf0.001")).where("ano_mes = '2025-12'")
+    for day in ("2025-12-29", "2025-12-30"):
+        table = refinement.publish_refined(spark, refined.where(F.col("data_particao") == day), "replaced_table")
+        rows = spark.table(table)
+        assert {r.data_particao for r in rows.select("data_particao").collect()} == {day}
+        assert all(day in f for f in rows.inputFiles())
+
+
+def test_sql_over_the_registered_table_counts_each_month(spark):
+    root = data_dir("sf0.001")
+    refined = refinement.refined_bars(spark, root)
+    expected = refined.groupBy("ano_mes").agg(
+        F.count_distinct("ticker"), F.count_distinct("data_pregao"), F.avg((F.col("variacao_diaria_pct") > 0).cast("int")))
+    found = refinement.query_refined_sql(spark, root).drop("widest_ticker")
+    assert_same_rows(spark_rows(found), spark_rows(expected), check_names=False)
+
+
+def test_later_batch_replaces_only_the_partitions_it_brings(spark):
+    root = data_dir("sf0.001")
+    landed, revised = tables.landed_bars(spark, root), tables.revised_bars(spark, root)
+    keys = revised.select("data_particao", "ticker").distinct().collect()
+    replaced = {tuple(k) for k in keys}
+    kept = [r for r in landed.withColumn("dividends", F.lit(None).cast("double")).collect()
+            if (r.data_particao, r.ticker) not in replaced]
+    expected = spark.createDataFrame(kept, revised.schema).unionByName(revised)
+    assert_same_rows(spark_rows(ingestion.overwrite_raw_partitions(spark, root)), spark_rows(expected))
+
+
+def test_approximate_monthly_counts_lie_within_five_percent(spark):
+    root = data_dir("sf0.01")
+    exact = dict(refinement.refined_bars(spark, root).groupBy("ano_mes").agg(F.count_distinct("ticker")).collect())
+    found = dict(reports.approx_active_tickers_by_month(spark, root).select("ano_mes", "active_tickers").collect())
+    assert set(found) == set(exact) and all(abs(found[m] - n) <= 0.05 * n for m, n in exact.items())
+
+
+def test_dashboard_views_equal_their_reports(spark):
+    root = data_dir("sf0.001")
+    views = reports.dashboard_all_views(spark, root)
+    volume = views.where("view = 'volume'").select("ticker", F.col("value").alias("volume_millions"))
+    assert_same_rows(spark_rows(volume), spark_rows(reports.volume_totals(spark, root)))
+    variation = views.where("view = 'variation'").select("ticker", F.col("value").alias("mean_variation"))
+    assert_same_rows(spark_rows(variation), spark_rows(reports.mean_variation(spark, root)))

@@ -86,7 +86,7 @@ class BucketTable:
             self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/bucket={bucket}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.fieldNames())
 
     def register(self, database: str, table: str, database_location: str) -> str:
         """Create the folder if absent and register it in the catalog; returns the table's name."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions import strip_exchange_suffix
+from barsmith.functions import intraday_change_pct, strip_exchange_suffix
+from barsmith.operators.bars import keyed_bars
 from barsmith.operators.returns import daily_returns, watchlist_members
 
 
@@ -49,3 +50,22 @@ def watchlist_index(watchlist: DataFrame, refined: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("list_id").orderBy("data_pregao").rowsBetween(Window.unboundedPreceding, 0)
     level = F.product(1 + F.col("mean_return_pct") / 100).over(so_far) * 100
     return daily.withColumn("index_level", level)
+
+
+def watchlist_moves(bars: DataFrame, watchlist: DataFrame, threshold: float) -> DataFrame:
+    """Landed bars, also streamed ones, in which a member moved by ``threshold`` percent or more within a session.
+
+    A bar counts on trading days after the ticker joined the list. ``alert`` puts a member's alerts of one
+    day in order: the earliest extraction first, of those the change farthest from 0, then the positive one.
+    """
+    change = intraday_change_pct("close", "open")
+    moves = keyed_bars(bars).withColumn("change", change).where((F.abs("change") >= threshold) & ~F.isnan("change"))
+    members = watchlist_members(watchlist).select("list_id", "ticker", F.col("joined_at").cast("date").alias("joined"))
+    alert = F.struct("data_extracao", (-F.abs("change")).alias("size"), (-F.col("change")).alias("opposite"))
+    return moves.join(members, "ticker").where("data_pregao > joined").select(
+        "list_id", "ticker", "data_pregao", alert.alias("alert"))
+
+
+def first_alerts(moves: DataFrame) -> DataFrame:
+    """The first alert of each member and day."""
+    return moves.groupBy("list_id", "ticker", "data_pregao").agg(F.min("alert").alias("alert"))

@@ -98,3 +98,13 @@ def stream_dedupe_arrivals(spark: SparkSession, root: str) -> DataFrame:
         unique = jobs.dedupe_arrivals(spark, _landing(root, "arrivals"), f"{out}/copies",
                                       f"{out}/checkpoint")
     return unique.select("message_id", "received_at", "body")
+
+
+def stream_watchlist_alerts(spark: SparkSession, root: str, threshold: float = 5) -> DataFrame:
+    """Members of watchlists that moved by five percent or more within a session."""
+    apply_job_settings(spark)
+    out = run_dir(spark, "stream_watchlist_alerts")
+    for _ in range(RUNS):
+        alerts = jobs.watchlist_alerts(spark, _landing(root, "landed_bars"), tables.watchlist(spark, root),
+                                       f"{out}/alerts", f"{out}/checkpoint", threshold)
+    return alerts

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators import arrivals as arrival_ops
-from barsmith.operators import indicators, ingest
+from barsmith.operators import enrich, indicators, ingest
 from barsmith.schemas import (ARRIVALS, FEED_QUOTES, LATEST_BAR_COLUMNS, MONTHLY_SUMMARY, REFINED_BARS,
                               REVISED_BARS)
 from barsmith.session import write_parallelism
@@ -192,9 +192,26 @@ def dedupe_arrivals(spark: SparkSession, notifications: str, sink_path: str, che
     and the earliest of what was written is the answer. No message is dropped for being late.
     """
     stream = file_stream(spark, notifications, ARRIVALS, max_files_per_trigger)
+    append_changes(arrival_ops.dedupe_arrivals(stream), sink_path, checkpoint)
+    return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))
 
-    def append_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
 
-    run_until_caught_up(arrival_ops.dedupe_arrivals(stream), checkpoint, append_changes, output_mode="update")
-    return arrival_ops.dedupe_arrivals(spark.read.schema(ARRIVALS).parquet(sink_path))
+def append_changes(kept: DataFrame, sink_path: str, checkpoint: str) -> None:
+    """Run a streamed aggregation; each batch writes the groups it changed to a folder of its own."""
+    run_until_caught_up(kept, checkpoint, lambda changed, batch_id: changed.write.mode("overwrite").parquet(
+        f"{sink_path}/batch={batch_id}"), output_mode="update")
+
+
+def watchlist_alerts(spark: SparkSession, landing: str, watchlist: DataFrame, sink_path: str, checkpoint: str,
+                     threshold: float, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alert each watchlist of strong moves of its members as raw bars land; returns all alerts so far.
+
+    The first alert of each member and day is keyed state on disk. A batch writes the alerts that are new
+    or that an earlier extraction, landed late, has changed.
+    """
+    moves = enrich.watchlist_moves(file_stream(spark, landing, REVISED_BARS, max_files_per_trigger), watchlist, threshold)
+    kept = enrich.first_alerts(moves)
+    append_changes(kept, sink_path, checkpoint)
+    alerts = enrich.first_alerts(spark.read.schema(kept.schema).parquet(sink_path))
+    return alerts.select("list_id", "ticker", "data_pregao", F.col("alert.data_extracao").alias("first_alert_at"),
+                         (-F.col("alert.opposite")).alias("change_pct"))

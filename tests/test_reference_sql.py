@@ -2,11 +2,11 @@
 
 import pytest
 
-from barsmith.plans import analysis, ingestion, notifications, quality, refinement, reports, storage
+from barsmith.plans import analysis, ingestion, notifications, quality, refinement, reports, storage, streams
 from barsmith.plans.reference_sql import reference_sql_by_query
 from tests.support import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
-MODULES = (analysis, refinement, reports, ingestion, storage, quality, notifications)
+MODULES = (analysis, refinement, reports, ingestion, storage, quality, notifications, streams)
 # Jobs that write one folder per (day, ticker); run on the smallest scale to keep the suite short.
 WRITE_HEAVY = {"refine_bars", "register_refined_table"}
 
@@ -28,7 +28,7 @@ def test_job_matches_reference_sql(spark, name):
 
 @pytest.mark.parametrize("name", ["ticker_summary", "daily_view", "latest_rows", "duplicate_bar_report",
                                   "quality_counts_by_ticker", "quarantine_invalid_bars", "ticker_risk_report",
-                                  "moving_average_backtest", "watchlist_entry_prices", "similar_tickers"])
+                                  "moving_average_backtest", "watchlist_entry_prices", "similar_tickers", "stream_watchlist_alerts"])
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     root = data_dir("odd")
     expected = duckdb_rows(root, reference_sql_by_query()[name])

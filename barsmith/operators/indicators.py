@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import calendar_keys, daily_range, intraday_change_pct, is_missing
+from barsmith.operators.bars import VERSION_ORDER, keyed_bars
 from barsmith.schemas import MONTHLY_COLUMNS, REFINED_COLUMNS
 
 MOVING_AVERAGE_ROWS = 5
@@ -52,7 +53,8 @@ def monthly_columns(window: Window | None = None, close: str = "preco_fechamento
 
 
 def refine(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
-           partitions: int | None = None, apart: tuple[str, ...] = ()) -> DataFrame:
+           partitions: int | None = None, apart: tuple[str, ...] = (),
+           carried: tuple[str, ...] = ()) -> DataFrame:
     """Refined bars from one-version-per-day bars (``latest_bar_per_day`` output).
 
     Rows with a NULL or NaN close are dropped first. Monthly values cover every
@@ -60,12 +62,13 @@ def refine(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
     ticker exchange the windows need gets that many partitions and is not
     coalesced at run time, so a partitioned write of the result keeps that many
     writer tasks; without it adaptive execution sizes the exchange. Columns named in ``apart``
-    tell several histories of a ticker apart and come first in the result.
+    tell several histories of a ticker apart and come first in the result; those in ``carried``
+    pass through and come last.
     """
     kept = latest.where(~is_missing("close"))
     if partitions:
         kept = kept.repartition(partitions, "ticker")
-    bars = _renamed(kept, *apart)
+    bars = _renamed(kept, *apart, *carried)
     bars = bars.withColumns(calendar_keys())
     ma = _moving_average_window(rows, *apart)
     month = _month_window(*apart)
@@ -75,7 +78,27 @@ def refine(latest: DataFrame, rows: int = MOVING_AVERAGE_ROWS,
         "amplitude_diaria": daily_range("preco_maximo", "preco_minimo", SCALE),
     })
     derived = derived.withColumns(monthly_columns(month))
-    return derived.select(*apart, *REFINED_COLUMNS)
+    return derived.select(*apart, *REFINED_COLUMNS, *carried)
+
+
+def refine_adjusted(bars: DataFrame) -> DataFrame:
+    """Refined bars on prices adjusted for splits and dividends, with the factor in ``fator_ajuste``.
+
+    The factor is the adjusted close over the close. A bar without one takes that of the ticker's next
+    later bar that has it, since an event changes all earlier prices, or 1. Volumes and the change
+    within the session stay as they are.
+    """
+    usable = F.when(~F.isnan("adj_close"), F.col("adj_close"))
+    best = keyed_bars(bars).groupBy("ticker", "data_pregao").agg(
+        F.max(F.struct(*VERSION_ORDER, usable.alias("adjusted"))).alias("best"))
+    latest = best.select("ticker", "data_pregao", "best.*").where(~is_missing("close"))
+    later = Window.partitionBy("ticker").orderBy("data_pregao").rowsBetween(0, Window.unboundedFollowing)
+    factor = F.first(F.try_divide("adjusted", "close"), ignorenulls=True).over(later)
+    rows = latest.withColumns({"fator_ajuste": F.coalesce(factor, F.lit(1.0)), "change": intraday_change_pct("close", "open", SCALE)})
+    prices = {c: F.col(c) * F.col("fator_ajuste") for c in ("open", "high", "low")}
+    prices["close"] = F.coalesce("adjusted", F.col("close") * F.col("fator_ajuste"))
+    refined = refine(rows.withColumns(prices), carried=("fator_ajuste", "change"))
+    return refined.withColumn("variacao_diaria_pct", F.col("change")).drop("change")
 
 
 def attach_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:

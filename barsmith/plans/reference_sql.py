@@ -70,6 +70,7 @@ QUERY_FOR_FILE = {
     "missing_sessions_by_ticker": "session_gaps",
     "bar_versions": "bar_version_history",
     "watchlist_levels": "watchlist_index",
+    "adjusted_rows": "adjust_history",
     "strong_moves_of_members": "stream_watchlist_alerts",
     "risk_by_ticker": "ticker_risk_report",
     "moving_average_rule": "moving_average_backtest",

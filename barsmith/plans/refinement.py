@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import indicators
 from barsmith.plans.defaults import DATABASE, REFINED_TABLE
+from barsmith.schemas import ADJUSTED_BARS
 from barsmith.session import apply_job_settings, run_dir, shared_dir
 from barsmith.sources import refined as refined_io
 from barsmith.sources import tables
@@ -74,6 +75,15 @@ def refine_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return refined_io.read_table(spark, publish_refined(spark, indicators.refine(bars), "refine_feed_files"))
 
 
+def adjust_history(spark: SparkSession, root: str) -> DataFrame:
+    """Refine the landed history on adjusted prices; written and registered beside the refined table."""
+    apply_job_settings(spark)
+    out = f"{shared_dir(spark).rstrip('/')}/tables/adjusted_bars"
+    refined_io.write_refined(indicators.refine_adjusted(tables.landed_bars(spark, root)), f"{out}/refined")
+    return spark.table(refined_io.register_table(spark, DATABASE, "adjusted_bars", f"{out}/refined", schema=ADJUSTED_BARS,
+                                                 database_location=f"{out}/catalog"))
+
+
 def register_refined_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the refined folder, then register it twice: the second run replaces the first."""
     apply_job_settings(spark)

@@ -96,6 +96,7 @@ REFINED_BARS = T.StructType([
     T.StructField("data_extracao", T.StringType()),
 ])
 REFINED_COLUMNS = REFINED_BARS.fieldNames()
+ADJUSTED_BARS = T.StructType([*REFINED_BARS.fields, T.StructField("fator_ajuste", T.DoubleType())])
 
 MONTHLY_COLUMNS = ["ticker", "ano_mes", "media_fechamento_mes", "maximo_mes", "minimo_mes",
                    "volume_total_mes", "qtd_pregoes_mes"]

@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 MODULES = (analysis, refinement, reports, ingestion, storage, quality, notifications, streams)
 # Jobs that write one folder per (day, ticker); run on the smallest scale to keep the suite short.
-WRITE_HEAVY = {"refine_bars", "register_refined_table"}
+WRITE_HEAVY = {"refine_bars", "register_refined_table", "adjust_history"}
 
 
 def job(name):

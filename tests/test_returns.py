@@ -24,3 +24,14 @@ def test_spans_of_months_are_counted_within_five_percent(spark):
 def test_partners_do_not_depend_on_blocks(spark):
     refined = refinement.refined_bars(spark, data_dir("sf0.01"))
     assert_same_rows(spark_rows(returns.similar_tickers(refined, block=4)), spark_rows(returns.similar_tickers(refined)))
+
+
+def test_adjusted_rows_equal_their_sql_on_odd_and_larger_tables(spark):
+    from barsmith.operators import indicators
+    from barsmith.plans.reference_sql import reference_sql
+    from barsmith.sources import tables
+
+    for scale in ("odd", "sf0.01"):
+        root = data_dir(scale)
+        expected = duckdb_rows(root, reference_sql("adjusted_rows"))
+        assert_same_rows(spark_rows(indicators.refine_adjusted(tables.landed_bars(spark, root))), expected, rel=1e-6, abs_=1.01e-4)

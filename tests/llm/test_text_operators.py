@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -99,6 +100,31 @@ def test_main_text_outside_article_elements():
     assert html_text.main_text(titled) == "\n\n".join(["Title", *(prose(i, 40) for i in range(4)), "End."])
 
 
+STORY = "".join(f"<h2>{prose(i, 3)}</h2><p>{prose(i, 60)}</p>" for i in range(4)) + "<div class='ad'>Buy</div><p>The end.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<nav><a>Menu</a></nav><div class="content-sidebar-wrap">{}</div><footer>x</footer>',
+    '<nav><a>Menu</a></nav><div class="no-sidebar">{}<div class="comments"><p>First!</p></div></div><footer>x</footer>',
+    '<nav><a>Menu</a></nav><section class="story ad-free">{}</section><footer>x</footer>',
+    '<form action="/"><nav><a>Menu</a></nav><div>{}</div><footer>x</footer></form>',
+    '<nav><a>Menu</a><a>News</a>{}<footer>x</footer>',
+])
+def test_hints_do_not_cost_a_page_its_article(page):
+    story = [x for i in range(4) for x in (prose(i, 3), prose(i, 60))]
+    assert html_text.main_text(f"<body>{page.format(STORY)}</body>").split("\n\n") == [*story, "The end."]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div class='", '<p title="', "<!--", "<script>", "<article>", "<div class=ad>", "class=", "</div>"])
+def test_broken_markup_takes_linear_time(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_text.main_text(piece * (size // len(piece)) + ">")
+        return time.process_time() - start
+
+    assert seconds(800_000) < 16 * max(seconds(100_000), 0.02)
+
+
 def test_short_paragraphs_beside_adverts_stay():
     body = "".join(f"<p>{prose(i, 80)}</p>" for i in range(4))
     page = f"<p>Site</p><nav>Menu</nav><p>Intro.</p><form>Sign up</form>{body}<div class='ad'>Buy</div><p>The end.</p><footer>x</footer><p>Imprint</p>"
@@ -194,7 +220,8 @@ def test_nearest_examples_equal_a_full_search():
         assert np.allclose(index.nearest(own, weight, 9)[1], np.sort(dense @ query)[::-1][:9])
 
 
-@pytest.mark.parametrize("operator", [mixing.mix_documents, secrets.scan_secrets, lambda d: packing.pack_documents(d, TOKENIZERS)])
+@pytest.mark.parametrize("operator", [mixing.mix_documents, secrets.scan_secrets, lambda d: html_text.extract_pages(d.selectExpr("doc_id page_id", "source url", "text html")),
+                                      lambda d: packing.pack_documents(d, TOKENIZERS)])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 

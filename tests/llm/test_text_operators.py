@@ -2,7 +2,9 @@
 
 import os
 import random
+import signal
 import time
+import token
 import zlib
 
 import numpy as np
@@ -148,6 +150,24 @@ def test_secrets_in_code_points(spark):
     assert [(r.n_assign, r.n_access, r.n_hex) for _, r in sorted(got.items())] == [(1, 0, 0), (0, 1, 1), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
 
 
+def test_planted_keys_are_reported_and_names_in_code_are_not(spark):
+    # Made-up keys among the names of a module of the standard library.
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(secrets.ALPHABETS["base62"].decode(), k=k)) for k in (24, 32, 40, 64)]
+    names = ["MAX_DECIMAL16_PRECISION", "NORMALIZE_WHITESPACE", "test_utf8_round_trip_of_names", "parseHttp2HeadersFrame", *dir(signal), *dir(token)]
+    longer = [f"{a}_{b}2" for a, b in zip(names, names[7:])]
+    found = secrets.scan_secrets(frame(spark, dict(enumerate([*keys, *names, *longer])))).collect()
+    assert {r.doc_id for r in found if r.spans} == {0, 1, 2, 3}
+
+
+def test_long_lists_of_checksums_take_linear_time():
+    data = b"\n".join(b"%064x  file_%d" % (k**20 % 16**64, k) for k in range(80_000))
+    start = time.process_time()
+    known = secrets.known_spans(data)
+    assert len(known) == 80_000 and not list(secrets.tested_tokens(data, known))
+    assert time.process_time() - start < 10
+
+
 def test_random_strings_pass_the_battery_and_patterned_ones_do_not():
     draw, alphabet = random.Random(5), secrets.ALPHABETS["base62"]
     assert np.mean([secrets.randomness(bytes(draw.choices(alphabet, k=40)), alphabet) < 0.01 for _ in range(500)]) < 0.05

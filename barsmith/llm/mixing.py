@@ -4,6 +4,9 @@ Documents are aggregated by membership pattern (the set of sources they belong t
 flow routes the words of each pattern to the quotas of its sources. A pattern's first pass is free
 of cost and every further repetition costs more, so repetition is spread as evenly as the quotas
 allow. Documents are then selected by a seeded hash until each pattern's flow is used up.
+
+With a great many sources, host names for instance, the flow would be too large for one machine. If no
+document has several sources, each then simply gives its own quota, which is what the flow would find.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from barsmith.llm.text_arrays import hash_words, text_slices
 
+#: Combinations of sources up to which the flow is solved on the driver and plans are broadcast.
 MOST_PATTERNS = 100_000
 BUCKETS = 4096
 
@@ -121,38 +125,82 @@ def _drawn(documents: DataFrame, seed: int) -> DataFrame:
                                   "fine": F.pmod(F.shiftright(draw, 20), F.lit(BUCKETS))})
 
 
+def _small(plan: DataFrame) -> DataFrame:
+    """Broadcast a plan unless it has more than ``MOST_PATTERNS`` rows."""
+    return F.broadcast(plan) if plan.limit(MOST_PATTERNS + 1).count() <= MOST_PATTERNS else plan
+
+
 def find_cuts(sized: DataFrame, passes: DataFrame, seed: int) -> DataFrame:
     """Add to each pattern where its last, partial pass ends in the order of the seeded hash.
 
     The place is found in two rounds of ``BUCKETS`` sums per pattern, so no task orders a pattern.
     """
     rows = _drawn(sized, seed)
-    partial = F.broadcast(passes.where("part > 0").select("pattern", "part"))
+    partial = _small(passes.where("part > 0").select("pattern", "part"))
     running = Window.partitionBy("pattern").orderBy("coarse")
     cuts = (rows.groupBy("pattern", "coarse").agg(F.sum("size").alias("words")).join(partial, "pattern")
             .withColumn("before", F.sum("words").over(running) - F.col("words"))
             .where("before <= part and part < before + words")
-            .groupBy("pattern").agg(F.min("coarse").alias("cut"), F.min("before").alias("before"), F.first("part").alias("part")))
+            .groupBy("pattern").agg(F.min("coarse").alias("cut"), F.min("before").alias("before"), F.first("part").alias("part")).checkpoint())
     running = Window.partitionBy("pattern").orderBy("fine")
     # Half a document more or less: the nearer side of the quota.
     middle = F.col("before") + F.sum("words").over(running) - F.col("words") / 2
-    fine = (rows.join(F.broadcast(cuts), "pattern").where("coarse = cut")
+    fine = (rows.join(_small(cuts), "pattern").where("coarse = cut")
             .groupBy("pattern", "fine").agg(F.sum("size").alias("words"), F.first("before").alias("before"), F.first("part").alias("part"))
             .withColumn("middle", middle).where("middle <= part").groupBy("pattern").agg(F.max("fine").alias("fine_cut")))
     return passes.join(cuts.select("pattern", "cut"), "pattern", "left").join(fine, "pattern", "left")
 
 
+def separate_quotas(patterns: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
+    """The passes over each source where every pattern (pattern, size) has one source, of any number.
+
+    Targets equal those of ``quota_targets``: a common level times the weight, or ``most`` times the
+    source's size where that is less. The level rises until all words are shared out.
+    """
+    place = F.col("pattern")[0].asc_nulls_last()
+    placed = (patterns.select("pattern", F.coalesce("size", F.lit(0)).alias("size")).repartitionByRange(place).sortWithinPartitions(place)
+              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    # The upper bits of the place number the partition, the lower ones the row in it.
+    part = F.shiftrightunsigned("place", 33)
+    before, starts = 0, []
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts.append((row["part"], before))
+        before += row["count"]
+    offsets = placed.sparkSession.createDataFrame(starts, "part bigint, before bigint")
+    number = (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)) % len(weights)
+    sources = (placed.withColumn("part", part).join(F.broadcast(offsets), "part")
+               .select("pattern", "size", F.array(*map(F.lit, weights))[number.cast("int")].alias("weight")).checkpoint())
+    level, capped = 0.0, -1
+    while True:
+        full = F.col("weight") * level > F.col("size") * most
+        sums = sources.agg(F.sum("size").alias("total"), F.count_if(full).alias("full"),
+                           F.sum(F.when(full, F.col("size") * most).otherwise(0)).alias("given"),
+                           F.sum(F.when(full, 0).otherwise(F.col("weight"))).alias("open")).first()
+        if sums["full"] == capped or not sums["open"]:
+            break
+        level, capped = (sums["total"] - sums["given"]) / sums["open"], sums["full"]
+    target = F.least(F.col("weight") * F.lit(level), (F.col("size") * most).cast("double"))
+    whole = F.when(F.col("size") > 0, F.least(F.floor(target / F.col("size")), F.lit(most))).otherwise(0).cast("int")
+    return (sources.withColumn("target", target).withColumn("whole", whole)
+            .select("pattern", "whole", F.when(F.col("whole") < most, F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("size")))
+                    .otherwise(0.0).alias("part"), "target", F.col("size").alias("source_size")).checkpoint())
+
+
 def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 23) -> DataFrame:
-    """How each combination of sources is taken: at most ``MOST_PATTERNS`` rows.
+    """How each combination of sources is taken, one row each.
 
     ``sized`` has doc_id, size and ``sources`` (an array; a document without sources has one NULL
     member). A document of several sources can serve the quota of any. No document is taken more
-    than ``most`` times. What goes to the driver is a sum per combination.
+    than ``most`` times. What goes to the driver is a sum per combination, for at most
+    ``MOST_PATTERNS`` of them. More are planned on the cluster, provided that no document has several
+    sources.
     """
-    found = (sized.groupBy(F.array_sort(F.array_distinct("sources")).alias("pattern"))
-             .agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect())
+    grouped = sized.groupBy(F.array_sort(F.array_distinct("sources")).alias("pattern")).agg(F.sum("size").alias("size"))
+    found = grouped.limit(MOST_PATTERNS + 1).collect()
     if len(found) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} combinations of sources; use fewer, broader sources")
+        if not grouped.where(F.size("pattern") > 1).isEmpty():
+            raise ValueError(f"more than {MOST_PATTERNS} combinations of overlapping sources; use fewer, broader sources")
+        return find_cuts(sized, separate_quotas(grouped, weights, most), seed).checkpoint()
     patterns = {tuple(r.pattern): int(r["size"] or 0) for r in found}
     sizes: dict = {}
     for p, size in patterns.items():
@@ -179,7 +227,7 @@ def take_documents(documents: DataFrame, plan: DataFrame, seed: int = 23) -> Dat
     """
     before = (F.col("coarse") < F.col("cut")) | ((F.col("coarse") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut")))
     partial = F.when((F.col("part") > 0) & (F.col("cut").isNull() | before), 1).otherwise(0)
-    return (_drawn(documents, seed).join(F.broadcast(plan), "pattern").withColumn("times", F.col("whole") + partial)
+    return (_drawn(documents, seed).join(_small(plan), "pattern").withColumn("times", F.col("whole") + partial)
             .drop("pattern", "coarse", "fine", "whole", "part", "cut", "fine_cut"))
 
 
@@ -187,6 +235,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken) of each document in the mix by ``source``.
 
     NULL is a source of its own; texts that are NULL or without words have size 0 and give nothing.
+    Rows that repeat a doc_id are taken equally often.
     Columns other than doc_id, text and source are ignored.
     """
     sized = count_words(documents.select("doc_id", "source", "text")).withColumn("sources", F.array("source")).checkpoint()

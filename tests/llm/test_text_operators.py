@@ -71,6 +71,18 @@ def test_mix_meets_quotas_and_repeats(spark):
     assert all(r.taken <= 3 * r["size"] for r in first)
 
 
+def test_many_sources_are_mixed_as_few_are(spark, monkeypatch):
+    texts = {i: prose(i, 1 + i * i % 97) for i in range(600)} | {600: None, 601: "a b"}
+    documents = frame(spark, texts, lambda k: None if k % 41 == 0 else f"host{k * k % 41}")
+    documents = documents.union(documents.where("doc_id = 7"))
+    few = sorted(mixing.mix_documents(documents).collect())
+    monkeypatch.setattr(mixing, "MOST_PATTERNS", 5)
+    many = sorted(mixing.mix_documents(documents).collect())
+    assert len(few) == len(texts) + 1 and [r[:3] for r in few] == [r[:3] for r in many]
+    assert [r.target for r in many] == pytest.approx([r.target for r in few])
+    assert [r.taken for r in many] == [r.taken for r in few]
+
+
 def test_quotas_stop_at_three_times_a_source():
     targets = mixing.quota_targets({"a": 10, "b": 1000, None: 90})
     assert targets["a"] == 30 and targets[None] == pytest.approx(270) and sum(targets.values()) == pytest.approx(1100)

@@ -6,7 +6,8 @@ line's probability of being good, and their mean, weighted by length, is the doc
 
 Training documents have one label each. Lines of a good document count as good. In a bad document
 the lines start as bad; after each fit, lines that the model finds good are relabelled, except for
-the worst one, since a bad document has something bad in it.
+the worst one, since a bad document has something bad in it. Groups of documents are fitted apart, and
+the next fit starts from the mean of their weights, so features never leave the tasks that need them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from barsmith.llm.labelled import held_out, labelled_sample, rising_curve
 from barsmith.llm.text_arrays import IS_SPACE, hash_words, text_slices, utf8_bytes
 
 MOST_EXAMPLES = 6000
-#: Lines of one training document that the fit looks at; scoring always reads all lines.
+#: Documents of a group that is fitted by itself, about.
+EXAMPLES_AT_ONCE = 500
+#: Kinds of characters.
 KINDS = 9
 
 
@@ -138,15 +141,44 @@ def document_quality(field: LineField, lines: Lines) -> np.ndarray:
     return np.add.reduceat(likely * weight, lines.first[:-1]) / np.add.reduceat(weight, lines.first[:-1])
 
 
-def train_field(lines: Lines, labels: np.ndarray, rounds: int = 3) -> LineField:
-    """Fit the field to document labels, relabelling good-looking lines of bad documents."""
+def label_lines(lines: Lines, labels: np.ndarray, field: LineField | None) -> np.ndarray:
+    """Labels of lines from those of documents, relabelling good-looking lines of bad documents."""
     document = np.repeat(np.arange(len(labels)), np.diff(lines.first))
-    good, field = labels[document].astype(np.int64), None
+    known = labels[document].astype(np.int64)
+    if field is None:
+        return known
+    likely, _ = field.marginals(lines.features, lines.first)
+    worst = np.minimum.reduceat(likely, lines.first[:-1])[document]
+    return np.where(known == 1, 1, ((likely > 0.5) & (likely > worst)).astype(np.int64))
+
+
+def train_field(examples: DataFrame, rounds: int = 3) -> LineField | None:
+    """Fit the field to (doc_id, text, label) rows; only the weights of each group go to the driver."""
+    number = examples.count()
+    if not number:
+        return None
+    groups = examples.repartition(-(-number // EXAMPLES_AT_ONCE), "doc_id").sortWithinPartitions("doc_id", "text", "label").checkpoint()
+    field = None
     for _ in range(rounds):
-        field = fit_field(lines.features, lines.first, good, field)
-        likely, _ = field.marginals(lines.features, lines.first)
-        worst = np.minimum.reduceat(likely, lines.first[:-1])[document]
-        good = np.where(labels[document] == 1, 1, ((likely > 0.5) & (likely > worst)).astype(np.int64))
+
+        def fit(batches: Iterator[pa.RecordBatch], start: LineField | None = field) -> Iterator[pa.RecordBatch]:
+            found, labels = [], []
+            for batch in batches:
+                for part in text_slices(batch, "text"):
+                    found.append(line_features(part.column("text")))
+                    labels.append(part.column("label").to_numpy())
+            if found:
+                ends = np.cumsum([0, *(x.first[-1] for x in found)])
+                lines = Lines(np.concatenate([x.features.astype(np.float32) for x in found]), np.concatenate([x.lengths for x in found]),
+                              np.concatenate([[0], *(x.first[1:] + end for x, end in zip(found, ends, strict=False))]))
+                fitted = fit_field(lines.features, lines.first, label_lines(lines, np.concatenate(labels), start), start)
+                yield pa.RecordBatch.from_arrays([pa.array([len(lines.lengths)]), pa.array([[*fitted.weights, *fitted.bonds.ravel()]])],
+                                                 names=["lines", "values"])
+
+        fits = groups.mapInArrow(fit, "lines bigint, values array<double>").collect()
+        fits.sort(key=lambda x: (x["lines"], x["values"]))
+        values = np.average([x["values"] for x in fits], axis=0, weights=[x["lines"] for x in fits])
+        field = LineField(values[:-4], values[-4:].reshape(2, 2))
     return field
 
 
@@ -155,29 +187,20 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
 
     Learns from at most ``MOST_EXAMPLES`` labelled documents, none of them held out. The score is the
     share of good documents among examples with such a quality. NULL and empty texts are one empty
-    line; without examples every score is 0.5.
+    line; without examples every score is 0.5. Rows that repeat a doc_id are scored one by one.
     """
-    sample = labelled_sample(documents, labels, "quality", ~held_out(5, 0), MOST_EXAMPLES)
+    sample = labelled_sample(documents, labels, "quality", ~held_out(5, 0), MOST_EXAMPLES).select("doc_id", "text", "label").checkpoint()
+    field, curve = train_field(sample), (np.array([0.0]), np.array([0.5]))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                lines = line_features(part.column("text"))
-                cuts = list(zip(lines.first, lines.first[1:], strict=False))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("label"), pa.array([lines.features[a:b].astype(np.float32).tobytes() for a, b in cuts], pa.binary()),
-                     pa.array([lines.lengths[a:b].tobytes() for a, b in cuts], pa.binary())], names=["doc_id", "label", "features", "lengths"])
-
-    rows = sample.select("doc_id", "text", "label").mapInArrow(describe, "doc_id bigint, label int, features binary, lengths binary").collect()
-    field, curve = None, (np.array([0.0]), np.array([0.5]))
-    if rows:
-        rows.sort(key=lambda r: r.doc_id)
-        lengths = [np.frombuffer(r.lengths, np.int64) for r in rows]
-        features = np.concatenate([np.frombuffer(r.features, np.float32) for r in rows]).reshape(sum(map(len, lengths)), -1)
-        lines = Lines(features, np.concatenate(lengths), np.concatenate([[0], np.cumsum([len(x) for x in lengths])]))
-        known = np.array([r.label for r in rows])
-        field = train_field(lines, known)
-        curve = rising_curve(document_quality(field, lines).round(3), known.astype(float))
+            for part in text_slices(batch, "text", 1 << 20):
+                found = document_quality(field, line_features(part.column("text")))
+                yield pa.RecordBatch.from_arrays([pa.array(found.round(3)), part.column("label")], names=["quality", "label"])
+
+    if field:
+        judged = sorted(sample.mapInArrow(judge, "quality double, label int").collect())
+        curve = rising_curve(*(np.array(x, float) for x in zip(*judged, strict=True)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,6 @@ from barsmith.llm.text_arrays import Words, hash_words, mix, shingles, text_slic
 
 PREFIXES = (4, 5, 6, 7, 8)
 MOST_EXAMPLES = {1: 3000, 0: 9000}
-MOST_TERMS = 4096
 BLOCK = 64
 NEIGHBOURS = 9
 VISIT = 8
@@ -256,7 +255,10 @@ def weigh_examples(documents: DataFrame, examples: DataFrame) -> ExampleTexts:
 
 
 def choose_terms(examples: DataFrame, totals: dict[int, int]) -> Vocabulary:
-    """The terms that are at least ten times as frequent in toxic examples as in clean ones."""
+    """The terms that are at least ten times as frequent in toxic examples as in clean ones.
+
+    A term must occur in one of 200 toxic examples, so few terms of a text can be chosen by chance.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,8 +277,7 @@ def choose_terms(examples: DataFrame, totals: dict[int, int]) -> Vocabulary:
     rate = (F.col("toxic") / max(1, toxic_all)) / ((F.col("clean") + 0.5) / (clean_all + 1))
     counts = (examples.mapInArrow(count, "term bigint, toxic bigint, clean bigint")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where((F.col("toxic") >= max(2, toxic_all // 200)) & (rate >= 10))
-              .orderBy(F.desc(F.col("toxic") * F.log(rate)), "term").limit(MOST_TERMS).collect())
+              .where((F.col("toxic") >= max(2, toxic_all // 200)) & (rate >= 10)).collect())
     counts = sorted(counts, key=lambda r: r.term % (1 << 64))
     terms = np.array([r.term for r in counts], np.int64).view(np.uint64)
     spread = np.array([r.toxic + r.clean for r in counts], float)
@@ -325,7 +326,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
     the share of toxic documents among examples with such votes. NULL, empty and wordless texts are
     scored like any other text without telling terms and have no nearest example; without examples
     every score is 0.5. Words that no example holds count as words of a single document in
-    ``similarity``. Columns of ``documents`` that have the name of an added one are replaced.
+    ``similarity``. Rows that repeat a doc_id are scored one by one. Columns of ``documents`` that have the name of an added one are replaced.
     """
     examples = distinct_examples(documents, labels)
     totals = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}

@@ -1,5 +1,6 @@
 """Scores, pages, secrets, mixes and packing on small made-up texts with odd rows."""
 
+import itertools
 import os
 import random
 import signal
@@ -235,6 +236,28 @@ def test_whole_texts_find_toxic_wording_and_the_nearest_example(spark):
     assert 0.8 < got[1000].similarity < 1 and got[1002].similarity == 0
 
 
+def test_all_telling_terms_count(spark):
+    # Made-up words: every toxic text holds the same 5,000.
+    rude = " ".join(f"{i:04}" for i in range(5000))
+    rows = [(i, rude if i < 4 else prose(i, 50), int(i < 4)) for i in range(40)]
+    found = toxicity.choose_terms(spark.createDataFrame(rows, "doc_id bigint, text string, label int"), {1: 4, 0: 36})
+    assert len(found.terms) >= 5000 and len(found.weights) == len(found.terms) + 1
+
+
+def test_line_labels_have_the_odds_of_all_labellings():
+    draw = np.random.default_rng(4)
+    features, first = draw.normal(size=(9, 3)), np.array([0, 5, 6, 9])
+    field = quality.LineField(draw.normal(size=3), draw.normal(size=(2, 2)))
+    likely, _ = field.marginals(features, first)
+    for a, b in zip(first, first[1:]):
+        good, total = np.zeros(b - a), 0.0
+        for labels in itertools.product((0, 1), repeat=int(b - a)):
+            pull = sum((x - 0.5) * (features[a + i] @ field.weights) for i, x in enumerate(labels))
+            odds = np.exp(pull + sum(field.bonds[x, y] for x, y in zip(labels, labels[1:])))
+            good, total = good + odds * np.array(labels), total + odds
+        assert np.allclose(likely[a:b], good / total)
+
+
 def test_nearest_examples_equal_a_full_search():
     draw, terms = np.random.default_rng(3), 40
     vectors = []

@@ -22,6 +22,8 @@ def reference_sql(name: str) -> str:
     body = _read(name)
     if name in _BASES[:1]:
         return body
+    if name == "rows_outside_faulty_runs":  # refined as the whole history is
+        return reference_sql("refined_rows").replace("FROM landed_bars", f"FROM ({_read(name)}) AS landed_bars")
     if name == "refined_rows":
         return f"WITH latest AS ({_read('latest_bars')})\n{body}"
     ctes = f"WITH latest AS ({_read('latest_bars')}),\nrefined AS ({_read('refined_rows')})"
@@ -76,6 +78,7 @@ QUERY_FOR_FILE = {
     "moving_average_rule": "moving_average_backtest",
     "gains_since_joining": "watchlist_entry_prices",
     "closest_returns": "similar_tickers",
+    "rows_outside_faulty_runs": "withdraw_faulty_runs",
     "announced_and_landed": "reconcile_announced_partitions",
 }
 # Queries whose output equals another statement's: the refined table read back.

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import bars, indicators
 from barsmith.plans import ingestion, refinement, reports, storage
-from barsmith.schemas import INGESTED_BARS
+from barsmith.schemas import INGESTED_BARS, LANDED_BARS
 from barsmith.session import run_dir
 from barsmith.sources import raw, tables
 from tests.support import assert_same_rows, data_dir, spark_rows
@@ -129,3 +129,20 @@ def test_dashboard_views_equal_their_reports(spark):
     assert_same_rows(spark_rows(volume), spark_rows(reports.volume_totals(spark, root)))
     variation = views.where("view = 'variation'").select("ticker", F.col("value").alias("mean_variation"))
     assert_same_rows(spark_rows(variation), spark_rows(reports.mean_variation(spark, root)))
+
+
+def test_withdrawn_runs_leave_the_history_once(spark):
+    out = run_dir(spark, "withdrawal")
+    # Made-up bars: a revised one, one that only the faulty run brought, a repeated row, rows without a day.
+    rows = [("2024-01-02", 5.0, "AAA1", "2024-01-02 22:00:00", "2024-01-02"), ("2024-01-02", 9.0, "AAA1", "2024-02-05 22:00:00", "2024-01-02"),
+            ("2024-02-05", 9.0, "AAA1", "2024-02-05 22:00:00", "2024-02-05"), ("2024-02-05", 9.0, "AAA1", "2024-02-05 22:00:00", "2024-02-05"),
+            (None, None, None, "2024-02-05 23:00:00", ""), (None, 1.0, "BBB2", "2024-02-06 00:00:00", None), (None, 2.0, "BBB2", "2024-02-05 00:00:00", None)]
+    bars = spark.createDataFrame(rows, "date string, close double, ticker string, data_extracao string, data_particao string")
+    bars = bars.select([(F.col(f.name) if f.name in bars.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_BARS.fields])
+    raw.compact_raw(bars, f"{out}/raw")
+    for _ in range(2):
+        refined = ingestion.withdraw_runs(spark, out, "2024-02-05 00:00:00", "2024-02-06 00:00:00").collect()
+        assert [(r.ticker, str(r.data_pregao), r.preco_fechamento) for r in refined] == [("AAA1", "2024-01-02", 5.0)]
+        left, withdrawn = raw.read_compacted(spark, f"{out}/raw", LANDED_BARS), spark.read.parquet(f"{out}/withdrawn")
+        assert sorted(r.data_extracao for r in left.collect()) == ["2024-01-02 22:00:00", "2024-02-06 00:00:00"]
+        assert_same_rows(spark_rows(left.union(withdrawn)), spark_rows(bars))

@@ -1,7 +1,26 @@
 """Tables of many small partitions, and tables that need few folders."""
 
+import os
+
+from barsmith.plans import refinement
 from barsmith.session import run_dir
 from barsmith.sources.partitions import replace_small_partitions
+from tests.support import data_dir
+
+
+def _folders(table_folder: str) -> list[str]:
+    return [f for f in os.listdir(table_folder.removeprefix("file:")) if "=" in f]
+
+
+def _location(spark, table: str) -> str:
+    return next(r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {table}").collect() if r.col_name == "Location")
+
+
+def test_tables_without_a_fixed_layout_have_a_folder_per_month(spark):
+    refinement.adjust_history(spark, data_dir("odd"))
+    for table in ("adjusted_bars",):
+        folders = _folders(_location(spark, f"barsmith.{table}"))
+        assert folders and all(f.startswith("ano_mes=") for f in folders)
 
 
 def test_small_partitions_are_replaced_whoever_wrote_them(spark):

@@ -30,7 +30,7 @@ def publish_sql_reports(spark: SparkSession, root: str) -> DataFrame:
     """
     apply_job_settings(spark)
     out = run_dir(spark, "publish_sql_reports")
-    table = publish_refined(spark, refined_bars(spark, root), "publish_sql_reports")
+    table = publish_refined(spark, refined_bars(spark, root), "publish_sql_reports", refined_io.MONTHLY_KEYS)
     answers = {job.__name__: job(spark, root, table=table) for job in (
         report_jobs.ticker_summary, report_jobs.monthly_comparison, report_jobs.daily_view, report_jobs.latest_for_ticker)}
     for name, rows in answers.items():

@@ -2,7 +2,7 @@
 
 import os
 
-from barsmith.plans import refinement
+from barsmith.plans import refinement, storage
 from barsmith.session import run_dir
 from barsmith.sources.partitions import replace_small_partitions
 from tests.support import data_dir
@@ -18,7 +18,8 @@ def _location(spark, table: str) -> str:
 
 def test_tables_without_a_fixed_layout_have_a_folder_per_month(spark):
     refinement.adjust_history(spark, data_dir("odd"))
-    for table in ("adjusted_bars",):
+    storage.publish_sql_reports(spark, data_dir("odd"))
+    for table in ("adjusted_bars", "publish_sql_reports"):
         folders = _folders(_location(spark, f"barsmith.{table}"))
         assert folders and all(f.startswith("ano_mes=") for f in folders)
 

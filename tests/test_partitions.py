@@ -18,8 +18,9 @@ def _location(spark, table: str) -> str:
 
 def test_tables_without_a_fixed_layout_have_a_folder_per_month(spark):
     refinement.adjust_history(spark, data_dir("odd"))
+    refinement.query_refined_sql(spark, data_dir("odd"))
     storage.publish_sql_reports(spark, data_dir("odd"))
-    for table in ("adjusted_bars", "publish_sql_reports"):
+    for table in ("adjusted_bars", "queried_bars", "publish_sql_reports"):
         folders = _folders(_location(spark, f"barsmith.{table}"))
         assert folders and all(f.startswith("ano_mes=") for f in folders)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from barsmith.functions import strip_exchange_suffix
 SESSIONS_A_YEAR = 252
 # Estimates of distinct counts from sketches of 2^14 registers are off by 0.8 % (standard error).
 SKETCH_SIZE = 14
-BLOCK = 512
+BLOCK = 2048
 
 
 def _by_day() -> Window:
@@ -114,8 +115,9 @@ def active_tickers(activity: DataFrame) -> DataFrame:
 def similar_tickers(refined: DataFrame, partners: int = 10, min_shared: int = 60, block: int = BLOCK) -> DataFrame:
     """For each ticker the ``partners`` others whose returns correlate most with its own, exactly.
 
-    Series are dealt into blocks of about ``block`` tickers. A task compares two blocks by matrix products
-    and keeps only the best partners of each ticker, so no pair of tickers is a row of its own. Pairs with
+    Series are dealt into blocks of about ``block`` tickers. A task compares two blocks by matrix products,
+    once for both, and keeps only the best partners of each ticker, so no pair of tickers is a row of its own
+    and a series is copied once per block. Pairs with
     fewer than ``min_shared`` common days or with constant returns on them do not count.
     """
     returns = daily_returns(refined).where("change IS NOT NULL AND NOT isnan(change)")
@@ -123,14 +125,13 @@ def similar_tickers(refined: DataFrame, partners: int = 10, min_shared: int = 60
                                            F.collect_list("change").alias("changes")).checkpoint()
     blocks = max(1, -(-series.count() // block))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    dealt = series.withColumn("own", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
-    left = dealt.select(F.col("own").alias("a"), F.explode(others).alias("b"), F.lit(True).alias("is_left"), "ticker", "days", "changes")
-    right = dealt.select(F.explode(others).alias("a"), F.col("own").alias("b"), F.lit(False).alias("is_left"), "ticker", "days", "changes")
+    dealt = series.withColumn("own", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")).withColumn("other", F.explode(others))
+    pairs = dealt.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
 
     def compare(table: pa.Table) -> pa.Table:
         return _best_partners(table, partners, min_shared)
 
-    best = left.unionByName(right).groupBy("a", "b").applyInArrow(
+    best = pairs.select("a", "b", "own", "ticker", "days", "changes").groupBy("a", "b").applyInArrow(
         compare, "ticker string, similar_ticker string, correlation double, shared_returns bigint")
     order = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "similar_ticker")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= partners)
@@ -147,8 +148,11 @@ def _matrices(rows: pa.Table, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _best_partners(table: pa.Table, partners: int, min_shared: int) -> pa.Table:
-    """The best partners of each left ticker among the right ones."""
-    sides = [table.filter(pa.array(np.asarray(table["is_left"]) == side)).combine_chunks() for side in (True, False)]
+    """The best partners that the tickers of two blocks, or of one, have among each other."""
+    one, two = table["a"][0].as_py(), table["b"][0].as_py()
+    sides = [table.filter(pc.equal(table["own"], block)).combine_chunks() for block in (one, two)]
+    if not all(side.num_rows for side in sides):
+        return _partner_rows([])
     days = np.unique(table["days"].combine_chunks().flatten().to_numpy())
     (x, in_x), (y, in_y) = (_matrices(side, days) for side in sides)
     shared, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
@@ -160,12 +164,24 @@ def _best_partners(table: pa.Table, partners: int, min_shared: int) -> pa.Table:
         correlation = np.where(usable, (x @ y.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), -np.inf)
     left, right = (np.array(side["ticker"].to_pylist(), object) for side in sides)
     correlation[left[:, None] == right[None, :]] = -np.inf
-    by_name = np.argsort(right)
+    found = _top_partners(left, right, correlation, shared, partners)
+    if one != two:
+        found += _top_partners(right, left, correlation.T, shared.T, partners)
+    return _partner_rows(found)
+
+
+def _top_partners(names: np.ndarray, others: np.ndarray, correlation: np.ndarray, shared: np.ndarray, partners: int) -> list[tuple]:
+    """The ``partners`` others of greatest correlation for each name, ties to the lesser one."""
+    by_name = np.argsort(others)
     found = []
-    for i, name in enumerate(left):
+    for i, name in enumerate(names):
         for j in by_name[np.argsort(-correlation[i, by_name], kind="stable")][:partners]:
             if correlation[i, j] > -np.inf:
-                found.append((name, right[j], float(correlation[i, j]), int(shared[i, j])))
+                found.append((name, others[j], float(correlation[i, j]), int(shared[i, j])))
+    return found
+
+
+def _partner_rows(found: list[tuple]) -> pa.Table:
     types = [pa.string(), pa.string(), pa.float64(), pa.int64()]
     columns = zip(*found, strict=True) if found else [[]] * 4
     return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)],

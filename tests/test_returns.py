@@ -26,6 +26,19 @@ def test_partners_do_not_depend_on_blocks(spark):
     assert_same_rows(spark_rows(returns.similar_tickers(refined, block=4)), spark_rows(returns.similar_tickers(refined)))
 
 
+def test_two_blocks_are_compared_once_for_both():
+    import numpy as np
+    import pyarrow as pa
+
+    # Returns made up for the test.
+    days, changes = list(range(80)), np.random.default_rng(1).normal(size=80)
+    names, own = ["A", "B", "C"], [0, 0, 1]
+    table = pa.table({"a": pa.array([0] * 3, pa.int32()), "b": pa.array([1] * 3, pa.int32()), "own": pa.array(own, pa.int32()), "ticker": names,
+                      "days": pa.array([days] * 3, pa.list_(pa.int32())), "changes": [changes, -changes, changes]})
+    found = returns._best_partners(table, 1, 60).to_pylist()
+    assert [(r["ticker"], r["similar_ticker"], round(r["correlation"], 6)) for r in found] == [("A", "C", 1), ("B", "C", -1), ("C", "A", 1)]
+
+
 def test_adjusted_rows_equal_their_sql_on_odd_and_larger_tables(spark):
     from barsmith.operators import indicators
     from barsmith.plans.reference_sql import reference_sql

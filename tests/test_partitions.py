@@ -4,7 +4,7 @@ import os
 
 from barsmith.plans import refinement, storage
 from barsmith.session import run_dir
-from barsmith.sources.partitions import replace_small_partitions
+from barsmith.sources.partitions import read_small_partitions, replace_small_partitions
 from tests.support import data_dir
 
 
@@ -38,3 +38,20 @@ def test_small_partitions_are_replaced_whoever_wrote_them(spark):
         assert sorted(got, key=str) == sorted([*map(tuple, new.collect()), ("d2", "A 1", 1)], key=str)
     replace_small_partitions(new, path, keys, "static")
     assert spark.read.parquet(path).count() == new.count()
+
+
+def _sorted(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_whole_reads_find_every_row_whatever_its_keys_and_columns(spark):
+    path, keys = f"{run_dir(spark, 'whole_reads')}/rows", ("day", "code")
+    # Keys made up for the test: characters that folder names escape, and NULL.
+    codes = ["a/b=c%", "A 1", "%41", None]
+    old = spark.createDataFrame([(i, "d1", c) for i, c in enumerate(codes)] + [(9, None, "A 1")], "n int, day string, code string")
+    new = spark.createDataFrame([(2.5, 7, "d2", c) for c in codes], "x double, n long, day string, code string")
+    replace_small_partitions(old, path, keys, "dynamic")
+    replace_small_partitions(new, path, keys, "dynamic")
+    expected = _sorted(old.selectExpr("NULL", "n", "day", "code").union(new))
+    assert _sorted(read_small_partitions(spark, path, keys, new.schema)) == expected
+    assert _sorted(read_small_partitions(spark, path, keys).select("x", "n", "day", "code")) == expected

@@ -4,6 +4,7 @@ import os
 
 from barsmith.plans import refinement, storage
 from barsmith.session import run_dir
+from barsmith.sources import raw, refined as refined_io
 from barsmith.sources.partitions import read_small_partitions, replace_small_partitions
 from tests.support import data_dir
 
@@ -55,3 +56,14 @@ def test_whole_reads_find_every_row_whatever_its_keys_and_columns(spark):
     expected = _sorted(old.selectExpr("NULL", "n", "day", "code").union(new))
     assert _sorted(read_small_partitions(spark, path, keys, new.schema)) == expected
     assert _sorted(read_small_partitions(spark, path, keys).select("x", "n", "day", "code")) == expected
+
+
+def test_whole_reads_leave_the_listing_of_files_to_tasks(spark):
+    out = run_dir(spark, "listing")
+    refined = refinement.refined_bars(spark, data_dir("sf0.001")).where("ano_mes = '2025-12'")
+    refined_io.write_refined(refined, f"{out}/refined")
+    table = refined_io.register_table(spark, "whole_reads", "bars", f"{out}/refined", database_location=f"{out}/catalog")
+    for rows in (refined_io.read_table(spark, table, whole=True), refined_io.read_refined(spark, f"{out}/refined", whole=True),
+                 raw.read_raw(spark, f"{out}/refined", whole=True)):
+        assert rows.inputFiles() == []
+        assert _sorted(rows.select(refined.columns)) == _sorted(refined)

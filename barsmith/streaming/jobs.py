@@ -23,6 +23,7 @@ from barsmith.schemas import (ARRIVALS, FEED_QUOTES, LATEST_BAR_COLUMNS, MONTHLY
 from barsmith.session import write_parallelism
 from barsmith.sources import raw
 from barsmith.sources.batches import BucketTable
+from barsmith.sources.partitions import add_to_small_partitions
 from barsmith.streaming.upsert import latest_of, open_state, upsert_latest
 
 
@@ -164,12 +165,17 @@ def ingest_feed(spark: SparkSession, feed: str, watchlist: DataFrame, raw_path:
                 max_files_per_trigger: int | None = None) -> None:
     """Stream feed quote files through the look-back filter into the raw folder.
 
-    The file sink appends exactly once per batch, so rows a later batch brings
-    for a partition join the earlier batch's rows instead of replacing them.
+    Each batch adds a file of its own to every partition it brings rows for, so they join the rows of
+    earlier batches, and a batch repeated after a stop replaces its own files alone. Storage that is
+    not a mounted file system gets Spark's file sink, which does the same more slowly.
     """
     quotes = file_stream(spark, feed, FEED_QUOTES, max_files_per_trigger)
     bars = ingest.ingest(quotes, watchlist, as_of, extracted_at, days)
     bars = bars.withColumns({k: raw.folder_key(k) for k in raw.RAW_PARTITION_KEYS})
+    if raw_path.startswith("file:"):
+        run_until_caught_up(bars, checkpoint, lambda batch, batch_id: add_to_small_partitions(
+            batch, raw_path, raw.RAW_PARTITION_KEYS, f"lote-{batch_id}"))
+        return
     # One task writes each folder, so a batch adds one file to it.
     bars = bars.repartition(write_parallelism(spark), *raw.RAW_PARTITION_KEYS)
     run_until_caught_up(bars, checkpoint, sink_path=raw_path,

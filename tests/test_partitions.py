@@ -5,7 +5,7 @@ import os
 from barsmith.plans import refinement, storage
 from barsmith.session import run_dir
 from barsmith.sources import raw, refined as refined_io
-from barsmith.sources.partitions import read_small_partitions, replace_small_partitions
+from barsmith.sources.partitions import add_to_small_partitions, read_small_partitions, replace_small_partitions
 from tests.support import data_dir
 
 
@@ -67,3 +67,12 @@ def test_whole_reads_leave_the_listing_of_files_to_tasks(spark):
                  raw.read_raw(spark, f"{out}/refined", whole=True)):
         assert rows.inputFiles() == []
         assert _sorted(rows.select(refined.columns)) == _sorted(refined)
+
+
+def test_a_repeated_batch_replaces_only_its_own_files(spark):
+    path, keys = f"{run_dir(spark, 'added')}/rows", ("day", "code")
+    first = spark.createDataFrame([(1, "d1", "A"), (2, "d1", "\u00e7")], "n int, day string, code string")
+    second = spark.createDataFrame([(3, "d1", "A"), (4, "d2", None)], first.schema)
+    for rows, batch in ((first, "0"), (second, "1"), (second, "1")):
+        add_to_small_partitions(rows, path, keys, batch)
+    assert _sorted(read_small_partitions(spark, path, keys, first.schema)) == _sorted(first.union(second))

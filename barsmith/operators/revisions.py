@@ -59,12 +59,13 @@ def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     return _compared_sides(before.withColumn("side", F.lit(BEFORE)).unionByName(after.withColumn("side", F.lit(AFTER))))
 
 
-def impact_of_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
+def impact_of_revisions(history: DataFrame, revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """What a batch of revisions changes in the refined table, from one reading of both.
 
     One aggregation picks each ticker-day's version without and with the revisions. Only tickers with
     a revised row can differ; the others go before their indicators are computed. One exchange by
-    ticker serves both histories' windows and the comparison.
+    ticker serves both histories' windows and the comparison. With ``partitions`` it gets that many, which
+    are not coalesced at run time, so a task sorts no more than its share.
     """
     tagged = keyed_bars(_tagged(history, revisions))
     rank = F.struct(*VERSION_ORDER)
@@ -72,7 +73,8 @@ def impact_of_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("_priority", rank.alias("best")))
     best = tagged.groupBy("ticker", "data_pregao").agg(of_history.alias(BEFORE), latest.alias("latest"))
     revised = F.max(F.col("latest._priority")).over(Window.partitionBy("ticker")) == REVISION
-    touched = best.repartition("ticker").withColumn("revised", revised).where("revised")
+    by_ticker = best.repartition(partitions, "ticker") if partitions else best.repartition("ticker")
+    touched = by_ticker.withColumn("revised", revised).where("revised")
     sides = F.array(F.struct(F.lit(BEFORE).alias("side"), F.col(BEFORE).alias("best")),
                     F.struct(F.lit(AFTER).alias("side"), F.col("latest.best").alias("best")))
     rows = touched.select("ticker", "data_pregao", F.explode(sides).alias("one")).select("ticker", "data_pregao", "one.*")

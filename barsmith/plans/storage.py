@@ -15,6 +15,8 @@ from barsmith.sources import csv_export, refined as refined_io, tables
 from barsmith.sources.raw import combine_batches
 from barsmith.streaming.jobs import RefinedRefresh, start_refined_table
 
+COMPARING_TASKS = 8  # per task that reads bars
+
 
 def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily view as a quoted CSV export and return it read back by header."""
@@ -60,5 +62,10 @@ def restate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Refined rows that the revised bars add, remove or change."""
-    return revisions.impact_of_revisions(tables.landed_bars(spark, root), tables.revised_bars(spark, root))
+    """Refined rows that the revised bars add, remove or change.
+
+    Comparing takes several times the memory of reading, so there are more tasks by ticker than tasks that read.
+    """
+    landed, revised = tables.landed_bars(spark, root), tables.revised_bars(spark, root)
+    reading = landed.rdd.getNumPartitions() + revised.rdd.getNumPartitions()
+    return revisions.impact_of_revisions(landed, revised, COMPARING_TASKS * reading)

@@ -1,6 +1,7 @@
 """Physical-plan checks: shuffles, pushdown, pruning and no Python in the hot path."""
 
-from barsmith.plans import ingestion, refinement
+from barsmith import schemas
+from barsmith.plans import ingestion, refinement, storage
 from barsmith.sources import refined as refined_io
 from barsmith.session import run_dir
 from tests.support import data_dir
@@ -32,3 +33,16 @@ def test_refined_folder_prunes_day_partitions(spark):
     text = read._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(data_particao" in text
     assert read.count() <= 1
+
+
+def test_revisions_are_compared_in_more_tasks_than_read_the_bars(spark):
+    # Made-up bars of forty tickers; the second of each was revised.
+    root = run_dir(spark, "impact")
+    rows = [(f"2024-01-0{day}", 1.0, 2.0, 1.0, 1.5, 9, f"AAA{i}", "2024-02-01", f"2024-01-0{day}", None)
+            for i in range(40) for day in (2, 3)]
+    spark.createDataFrame(rows, schemas.LANDED_BARS).coalesce(1).write.parquet(f"{root}/landed_bars.parquet")
+    revised = [(*row[:4], 1.7, *row[5:]) for row in rows[1::2]]
+    spark.createDataFrame(revised, schemas.LANDED_BARS).coalesce(1).write.parquet(f"{root}/revised_bars.parquet")
+    impact = storage.revision_impact(spark, root)
+    assert impact.rdd.getNumPartitions() == 2 * storage.COMPARING_TASKS
+    assert sorted((r.ticker, r.data_pregao.day) for r in impact.collect()) == sorted((r[6], d) for r in rows[::2] for d in (2, 3))

@@ -1,12 +1,11 @@
-"""Byte-level tokens of whole texts, and texts of tokens, by Spark's own array functions.
+"""Byte-level tokens of whole texts, and texts of tokens.
 
-A word is a match of the vocabulary's split pattern. Its bytes become the ids of single bytes, and a fold
-over the word merges the neighbours whose joint piece has the least rank until none can be merged. Which
-neighbours make which piece stands in a literal, dealt over an array by both ids, since looking a key up
-in one large map reads it from the start.
+A word is a match of the vocabulary's split pattern. Its bytes become the ids of single bytes, and the
+neighbours whose joint piece has the least rank are merged until none can be. Tasks do that for all words
+of an Arrow batch at once, a step at a time.
 
 Words repeat, so the most frequent ones, ``KNOWN_WORDS`` at most, are encoded once and joined to the texts
-as a broadcast table of bounded size. All others are folded where they stand. The words of a text follow
+as a broadcast table of bounded size. All others are encoded where they stand. The words of a text follow
 each other in one task, so its ids are a run of an Arrow buffer, and no text is shuffled.
 """
 
@@ -16,17 +15,19 @@ import base64
 import hashlib
 import json
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from barsmith.llm.text_arrays import utf8_bytes
+
 # The vocabularies' split pattern; (?U) gives white space its Unicode meaning.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 1 << 20
 KNOWN_WORD_CHARS = 64  # longer words stay out of the broadcast table, which bounds its size
-MERGE_BUCKETS = 32_749
-LONG_WORD = 256  # ids; in longer words all places of a merge are joined at once
+NO_MERGE = 1 << 40  # above all ranks
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,39 +35,85 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+class Merges:
+    """Which neighbouring ids make which piece, as sorted arrays."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        found = []
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    found.append((left << 32 | right, rank))
+        self._keys, self._ranks = np.array([*sorted(found), (1 << 62, NO_MERGE)], np.int64).T.copy()
+        self._bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the pieces that pairs of ids make."""
+        keys = left << 32 | right
+        at = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[at] == keys, self._ranks[at], NO_MERGE)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and where those of each word begin and end.
+
+        Each step merges, in every word, all neighbours that make its piece of least rank. Doing so one
+        place at a time gives the same, since what a merged piece makes with its neighbours ranks higher.
+        """
+        raw, offsets = utf8_bytes(words)
+        ids = self._bytes[raw]
+        at = np.arange(len(ids))  # places of the ids in words that are not done
+        word = np.repeat(np.arange(len(words)), np.diff(offsets))
+        joint = np.full(len(ids), NO_MERGE)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        joint[inner] = self._joint(ids[inner], ids[inner + 1])
+        while len(at):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(joint, first), np.diff(first, append=len(at)))
+            keep = least < NO_MERGE
+            hits = np.flatnonzero(keep & (joint == least))
+            order = np.arange(len(hits))
+            begins = np.diff(hits, prepend=-2) > 1  # of equal ids in a row, every other one is a left neighbour
+            hits = hits[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
+            ids[at[hits]] = joint[hits]
+            ids[at[hits + 1]] = -1
+            keep[hits + 1] = False
+            merged = (np.cumsum(keep) - 1)[hits]
+            at, word, joint = at[keep], word[keep], joint[keep]
+            changed = np.concatenate([merged, merged[merged > 0] - 1])
+            joint[changed] = NO_MERGE
+            changed = changed[changed + 1 < len(at)]
+            changed = changed[word[changed] == word[changed + 1]]
+            joint[changed] = self._joint(ids[at[changed]], ids[at[changed + 1]])
+        left = ids >= 0
+        return ids[left].astype(np.int32), np.concatenate([[0], np.cumsum(left)])[offsets]
+
+
 class Vocabulary:
-    """A rank file as literals: the merges of neighbouring ids, and the bytes of each id.
+    """A rank file: the merges of neighbouring ids, and the bytes of each id as a literal.
 
-    Every piece of more than one byte must come from a merge of two others with lower ranks, as in
-    vocabularies that were trained, and there may be no more than 65,534 of them.
+    Every piece of more than one byte must come from merges of rising ranks, as in vocabularies that were trained.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        # Pieces are numbered from 1 here, and the key of two is a 32-bit integer above all numbers or below 0.
-        # Per bucket: NULL, then a key and the merged number in turn, so what follows a missing key is NULL.
-        merges: list[list[int | None]] = [[None] for _ in range(MERGE_BUCKETS)]
-        for piece, rank in ranks.items():
-            for cut in range(1, len(piece)):
-                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    key = left + 1 << 16 | right + 1
-                    key -= (key >> 31) << 32
-                    merges[key % MERGE_BUCKETS] += [key, rank + 1]
         pieces = [""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece.decode("latin-1")
-        self._merges = F.from_json(F.lit(json.dumps(merges)), "array<array<int>>")
-        self._bytes = F.from_json(F.lit(json.dumps([ranks[bytes([i])] + 1 for i in range(256)])), "array<int>")
+        self.merges = Merges(ranks)
         self._pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
 
     def encode(self, word: Column) -> Column:
         """Token ids of one word."""
-        characters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-        numbers = F.transform(characters, lambda c: F.get(self._bytes, F.ascii(c)))
-        merged = _bound(self._merges, lambda merges: _bound(numbers, lambda start: _fold(merges, start)))
-        return F.transform(merged, lambda number: number - 1)
+        merges = self.merges
+
+        @F.arrow_udf("array<int>")
+        def encoded(words: pa.Array) -> pa.Array:
+            ids, offsets = merges.encode(words)
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=words.is_null())
+
+        return encoded(word)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of token ids: their pieces one after another."""
@@ -74,41 +121,6 @@ class Vocabulary:
             F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), "ISO-8859-1"))
 
 
-def _fold(merges: Column, ids: Column) -> Column:
-    """Merge neighbours of the least rank, at most once per id, until no merge is known."""
-
-    def merged(left: Column, right: Column) -> Column:
-        key = F.shiftleft(left, 16).bitwiseOR(right)
-        bucket = F.get(merges, F.pmod(key, F.lit(MERGE_BUCKETS)))
-        return F.get(bucket, F.array_position(bucket, key).cast("int"))
-
-    def step(state: Column, _: Column) -> Column:
-        ids = state["ids"]
-        joint = F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1), F.slice(ids, F.lit(2), F.size(ids)), merged)
-        return F.when(state["done"], state).otherwise(_bound(joint, lambda found: _bound(F.array_min(found), lambda least: F.when(
-            least.isNull(), F.struct(ids.alias("ids"), F.lit(True).alias("done"))).otherwise(F.struct(
-                _bound(F.array_position(found, least).cast("int"), lambda at: _join(ids, at, least)).alias("ids"),
-                F.lit(False).alias("done"))))))
-
-    def steps(state: Column, _: Column) -> Column:
-        return F.when(state["done"], state).otherwise(F.aggregate(rounds, state, step))
-
-    # As many steps as ids, in two levels: each step copies its state, also after the last merge.
-    rounds = F.sequence(F.lit(1), F.ceil(F.sqrt(F.size(ids).cast("double"))).cast("int"))
-    start = F.struct(ids.alias("ids"), (F.size(ids) < 2).alias("done"))
-    return F.aggregate(rounds, start, steps)["ids"]
-
-
-def _join(ids: Column, at: Column, piece: Column) -> Column:
-    """Put ``piece`` in the place of the ids at ``at`` and after it; in long words, of all such neighbours."""
-    once = F.concat(F.slice(ids, F.lit(1), at - 1), F.array(piece), F.slice(ids, at + 2, F.size(ids)))
-    marked = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-    apart = F.format_string("<%d><%d>", F.get(ids, at - 1), F.get(ids, at))
-    everywhere = F.replace(marked, apart, F.format_string("<%d>", piece))
-    return F.when(F.size(ids) < LONG_WORD, once).otherwise(
-        F.split(F.substring(everywhere, F.lit(2), F.length(everywhere) - 2), "><").cast("array<int>"))
-
-
 def split_words(text: str = "text") -> Column:
     """The matches of the split pattern in a text, NULL as empty."""
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
@@ -135,17 +147,28 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, limit: int =
     """
     known = F.broadcast(known_words(documents, vocabulary, limit).withColumnRenamed("ids", "known_ids"))
     words = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode_outer(split_words()).alias("place", "word"))
-    ids = F.when(F.col("word").isNotNull(), F.coalesce("known_ids", vocabulary.encode(F.col("word"))))
-    coded = words.join(known, "word", "left").select("doc_id", (F.coalesce("place", F.lit(0)) == 0).alias("is_first"), ids.alias("ids"))
-    return coded.mapInArrow(_assembled, "doc_id bigint, ids array<int>, ids_sha256 string")
+    rare = F.when(F.col("known_ids").isNull(), F.col("word"))
+    coded = words.join(known, "word", "left").select("doc_id", (F.coalesce("place", F.lit(0)) == 0).alias("is_first"), "known_ids", rare.alias("rare"))
+    return coded.mapInArrow(partial(_assembled, vocabulary.merges), "doc_id bigint, ids array<int>, ids_sha256 string")
+
+
+def _word_ids(merges: Merges, known: pa.ListArray, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a batch's words one after another, and where those of each word begin and end."""
+    values, offsets = known.values.to_numpy(zero_copy_only=False), known.offsets.to_numpy()
+    places = np.flatnonzero(rare.is_valid().to_numpy(zero_copy_only=False))
+    if not len(places):
+        return values, offsets
+    ids, ends = merges.encode(rare.take(pa.array(places)))
+    added = np.zeros(len(offsets), np.int64)
+    added[places + 1] = np.diff(ends)
+    return np.insert(values, np.repeat(offsets[places], np.diff(ends)), ids), offsets + np.cumsum(added)
 
 
-def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assembled(merges: Merges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each text's words together; a text begins where ``is_first`` is set."""
     doc_id, held = None, None
     for batch in batches:
-        ids = batch.column(2)
-        values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        values, offsets = _word_ids(merges, batch.column(2), batch.column(3))
         firsts = np.flatnonzero(batch.column(1).to_numpy(zero_copy_only=False))
         edges = [int(offsets[0]), *offsets[firsts].tolist(), int(offsets[-1])]
         starts = batch.column(0).take(pa.array(firsts)).to_pylist()

@@ -4,7 +4,9 @@ import base64
 import hashlib
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -54,3 +56,13 @@ def test_every_piece_of_the_vocabulary_is_reached_by_merges(spark, library):
 
 def test_empty_table_gives_no_rows(spark):
     assert encode_documents(spark.createDataFrame([], SCHEMA), Vocabulary(PATH)).count() == 0
+
+
+def test_different_words_are_merged_together_in_little_time(spark, library):
+    draw = random.Random(7)
+    words = [None, "", *("".join(draw.choices("etaoinshr漢ж", k=draw.randint(1, 12))) for _ in range(20_000))]
+    merges = Vocabulary(PATH).merges
+    began = time.process_time()
+    ids, ends = merges.encode(pa.array(words))
+    assert time.process_time() - began < 1.5  # seconds
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == [library.encode_ordinary(w or "") for w in words]
